@@ -81,7 +81,7 @@ def consumer_stats(deliveries: DataFrame, as_of) -> DataFrame:
         F.count_if(F.col("acked_at").isNull()).alias("pending"),
         last.alias("last_active"),
     )
-    idle_ms = F.unix_millis(F.lit(as_of).cast("timestamp")) - F.unix_millis("last_active")
+    idle_ms = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("last_active")) / F.lit(1000))
     group = Window.partitionBy(*STREAM, "consumer_group")
     return per.select(
         *STREAM,
