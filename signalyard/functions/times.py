@@ -24,40 +24,59 @@ ISO_TIME_PATTERN = (
 )
 
 
-def _group(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, ISO_TIME_PATTERN, i)
+def time_parts(c: str | Column) -> Column:
+    """The eight ISO groups of a trimmed time text as an array, or null when it does not match.
 
-
-def parse_client_time(c: str | Column, zone: str = "UTC") -> Column:
-    """Struct (ts TIMESTAMP, zoned BOOLEAN); both null when the text does not parse."""
+    One regular-expression replacement writes all groups as '|'-separated
+    text (unmatched optional groups are empty), so a row is matched once.
+    """
     raw = F.col(c) if isinstance(c, str) else c
     text = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    matched = text.rlike(ISO_TIME_PATTERN)
-    hour = F.coalesce(F.nullif(_group(text, 4), F.lit("")), F.lit("0")).cast("int")
-    minute = F.coalesce(F.nullif(_group(text, 5), F.lit("")), F.lit("0")).cast("int")
-    second = F.coalesce(F.nullif(_group(text, 6), F.lit("")), F.lit("0")).cast("int")
-    fraction = F.rpad(_group(text, 7), 6, "0").cast("int")
-    offset = _group(text, 8)
+    return F.when(
+        text.rlike(ISO_TIME_PATTERN),
+        F.split(F.regexp_replace(text, ISO_TIME_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|"),
+    )
+
+
+def time_from_parts(parts: Column, zone: str = "UTC") -> Column:
+    """Struct (ts, zoned) from `time_parts`; both null when the text is not a valid time."""
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i))
+
+    def number(i: int) -> Column:
+        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
+
+    hour, minute, second = number(4), number(5), number(6)
+    fraction = F.rpad(part(7), 6, "0").cast("int")
+    offset = part(8)
     seconds = (second + fraction / F.lit(1_000_000)).cast("decimal(8,6)")
     tz = F.when(offset == "", F.lit(zone)).when(offset == "Z", F.lit("UTC")).otherwise(offset)
     offset_ok = (offset == "") | (offset == "Z") | (F.substring(offset, 2, 2).cast("int") <= 18)
-    valid = matched & (second < 60) & (hour < 24) & offset_ok
-    ts = F.when(
-        valid,
-        F.try_make_timestamp(
-            _group(text, 1).cast("int"),
-            _group(text, 2).cast("int"),
-            _group(text, 3).cast("int"),
-            hour,
-            minute,
-            seconds,
-            tz,
-        ),
-    )
+    valid = parts.isNotNull() & (second < 60) & (hour < 24) & offset_ok
+    ts = F.when(valid, F.try_make_timestamp(number(1), number(2), number(3), hour, minute, seconds, tz))
     zoned = F.when(ts.isNotNull(), offset != "")
     return F.struct(ts.alias("ts"), zoned.alias("zoned"))
 
 
+def parse_client_time(c: str | Column, zone: str = "UTC") -> Column:
+    """Struct (ts TIMESTAMP, zoned BOOLEAN); both null when the text does not parse.
+
+    For hot paths prefer `with_client_time`, which matches each row once.
+    """
+    return time_from_parts(time_parts(c), zone)
+
+
+def with_client_time(df, source: str, name: str, zone: str = "UTC"):
+    """Add column `name` = parse_client_time(source) with the regex work done once per row.
+
+    The groups are staged in their own projection; Catalyst keeps that
+    projection because the expensive expression is used several times.
+    """
+    staged = df.withColumn(f"_{name}_parts", time_parts(source))
+    return staged.withColumn(name, time_from_parts(F.col(f"_{name}_parts"), zone)).drop(f"_{name}_parts")
+
+
 def parse_stored_time(c: str | Column) -> Column:
     """A time text stored in a log entry (naive values are UTC)."""
     return parse_client_time(c, "UTC")["ts"]

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from signalyard.functions.ids import entry_id, id_after, id_at_or_after, id_at_or_before, id_ms, id_seq
 from signalyard.functions.text import as_text
-from signalyard.functions.times import parse_stored_time
+from signalyard.functions.times import with_client_time
 from signalyard.operators.ordering import global_rank, id_bucket, newest_per_stream
 from signalyard.session import new_work_folder
 
@@ -63,19 +63,23 @@ def event_view(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     def field(key: str):
         return F.try_element_at("data", F.lit(key))
 
-    received = parse_stored_time(field("received_at"))
-    return entries.select(
+    texts = entries.select(
+        *keep, "entry_id", "data",
+        field("captured_at").alias("_captured_text"), field("received_at").alias("_received_text"),
+    )
+    timed = with_client_time(with_client_time(texts, "_captured_text", "_captured"), "_received_text", "_received")
+    return timed.select(
         *keep,
         F.col("entry_id").alias("name"),
         field("event_name").alias("event_name"),
-        parse_stored_time(field("captured_at")).alias("captured_at"),
+        F.col("_captured.ts").alias("captured_at"),
         field("properties").alias("properties"),
         field("site").alias("site"),
         field("user").alias("user"),
         field("app").alias("app"),
-        received.alias("received_at"),
-        received.alias("creation"),
-        received.alias("modified"),
+        F.col("_received.ts").alias("received_at"),
+        F.col("_received.ts").alias("creation"),
+        F.col("_received.ts").alias("modified"),
     )
 
 

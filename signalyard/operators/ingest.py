@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.ids import entry_id
-from signalyard.functions.times import parse_client_time
+from signalyard.functions.times import with_client_time
 from signalyard.sources.tables import EVENT_FIELDS
 
 REQUIRED_FIELDS = ("event_name", "captured_at")
@@ -59,14 +59,15 @@ def validate_and_normalise(df: DataFrame, zone: str = "UTC", reject: Column | No
     over the field checks.
     """
     missing = missing_fields()
-    parsed = parse_client_time("captured_at", zone)
+    df = with_client_time(df, "captured_at", "_captured", zone)
+    parsed = F.col("_captured")
     error = missing_error(missing)
     error = F.coalesce(error, F.when(parsed["ts"].isNull(), F.lit(INVALID_TIME)))
     if reject is not None:
         error = F.coalesce(reject, error)
     out = df.withColumn("error", error)
     return out.select(
-        *[c for c in df.columns if c not in EVENT_COLUMNS],
+        *[c for c in df.columns if c not in EVENT_COLUMNS and c != "_captured"],
         F.col("error").isNull().alias("accepted"),
         "error",
         "event_name",
@@ -96,12 +97,17 @@ def split_bulk(bulk: DataFrame, zone: str = "UTC") -> DataFrame:
     """
     requests = landed_once(bulk)
     elements = F.try_variant_get(F.try_parse_json("events"), "$", "array<variant>")
-    exploded = requests.select(
+    # parse once per request, before exploding: anything computed beside the generator
+    # would be evaluated again for every element
+    lists = requests.select("request_id", "client", "received_at", elements.alias("elements")).withColumn(
+        "is_list", F.col("elements").isNotNull()
+    )
+    exploded = lists.select(
         "request_id",
         "client",
         "received_at",
-        elements.isNotNull().alias("is_list"),
-        F.posexplode(F.coalesce(elements, F.array(F.lit(None).cast("variant")))).alias("pos", "element"),
+        "is_list",
+        F.posexplode(F.coalesce("elements", F.array(F.lit(None).cast("variant")))).alias("pos", "element"),
     )
     is_object = F.try_variant_get("element", "$", "map<string,variant>").isNotNull()
     fields = [

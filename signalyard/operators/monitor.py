@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.ids import entry_id, id_after, id_ms, id_seq
 from signalyard.functions.sizes import entry_bytes, size_label
-from signalyard.functions.times import parse_stored_time
+from signalyard.functions.times import with_client_time
 from signalyard.operators.ordering import newest_per_stream, with_predecessor
 
 STREAM = ["tenant", "stream"]
@@ -172,7 +172,10 @@ def _by_recency(a, b):
 
 def id_order_violations(entries: DataFrame) -> DataFrame:
     """Entries whose stored received_at is earlier than their id predecessor's, or unreadable."""
-    timed = entries.select(*STREAM, "entry_id", "id_ms", "id_seq", parse_stored_time(F.try_element_at("data", F.lit("received_at"))).alias("received_at"))
+    texts = entries.select(*STREAM, "entry_id", "id_ms", "id_seq", F.try_element_at("data", F.lit("received_at")).alias("_text"))
+    timed = with_client_time(texts, "_text", "_received").select(
+        *STREAM, "entry_id", "id_ms", "id_seq", F.col("_received.ts").alias("received_at")
+    )
     linked = with_predecessor(timed, ["received_at"])
     backwards = (
         F.col("received_at").isNotNull()

@@ -58,13 +58,13 @@ def validate_required(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_captured_at(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Client capture times parsed into instants, with whether the text carried a zone."""
-    from signalyard.functions.times import parse_client_time
+    from signalyard.functions.times import with_client_time
 
     requests = ops.landed_once(table(spark, folder, "event_payloads")).where(F.col("captured_at").isNotNull())
-    parsed = parse_client_time("captured_at", zone)
-    return requests.select(
+    parsed = with_client_time(requests.select("request_id", "captured_at"), "captured_at", "parsed", zone)
+    return parsed.select(
         "request_id", F.col("captured_at").alias("captured_text"),
-        parsed["ts"].alias("captured_at"), parsed["zoned"].alias("zoned"),
+        F.col("parsed.ts").alias("captured_at"), F.col("parsed.zoned").alias("zoned"),
     )
 
 
