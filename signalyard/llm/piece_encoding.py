@@ -33,7 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from signalyard.llm.staging import staged
 from signalyard.llm.vocabulary import Vocabulary
 
-CHUNK_CHARS = 32_768
+CHUNK_CHARS = 65_536
 REMEMBERED_WORDS = 300_000
 NEVER = float("-inf")
 
@@ -44,9 +44,7 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.known = {p: (s, i) for p, s, i in zip(vocabulary.pieces, vocabulary.scores, vocabulary.ids, strict=True)}
-        self.longest: dict[str, int] = {}
-        for piece in vocabulary.pieces:
-            self.longest[piece[:2]] = max(self.longest.get(piece[:2], 0), len(piece))
+        self.starts = {p[:n]: self.known.get(p[:n]) for p in vocabulary.pieces for n in range(1, len(p) + 1)}
         self.width = max(map(len, vocabulary.pieces))
         self.byte_ids = vocabulary.byte_ids
         self.unknown = min(vocabulary.scores) - 10.0
@@ -57,19 +55,26 @@ class Encoder(dict):
     def search(self, text: str, start: int, stop: int) -> tuple[dict[int, float], dict[int, int]]:
         """Best scores of reaching each place from `start`, by pieces that begin before `stop`; and the steps back."""
         score, back = {start: 0.0}, {}
-        known, longest = self.known, self.longest
+        starts, length = self.starts, len(text)
         for at in range(start, stop):
             so_far = score.get(at)
             if so_far is None:
                 continue
-            single = known.get(text[at])
-            score_here = so_far + (single[0] if single else self.unknown)
-            if score_here > score.get(at + 1, NEVER):
-                score[at + 1], back[at + 1] = score_here, at
-            for end in range(at + 2, min(at + longest.get(text[at:at + 2], 1), len(text)) + 1):
-                piece = known.get(text[at:end])
-                if piece and so_far + piece[0] > score.get(end, NEVER):
-                    score[end], back[end] = so_far + piece[0], at
+            end = at + 1
+            piece = starts.get(text[at:end], False)
+            if not piece:
+                total = so_far + self.unknown
+                if total > score.get(end, NEVER):
+                    score[end], back[end] = total, at
+            while piece is not False:  # None: the start of a piece, but none itself
+                if piece:
+                    total = so_far + piece[0]
+                    if total > score.get(end, NEVER):
+                        score[end], back[end] = total, at
+                end += 1
+                if end > length:
+                    break
+                piece = starts.get(text[at:end], False)
         return score, back
 
     def path(self, text: str, start: int, stop: int, end: int) -> tuple[float, list[int]]:
@@ -86,9 +91,7 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> tuple[float, list[int]]:
         found = self.path(word, 0, len(word), len(word))
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) < 64:
+        if len(self) < REMEMBERED_WORDS and len(word) < 64:
             self[word] = found
         return found
 

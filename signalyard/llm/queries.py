@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalyard.llm import piece_encoding, quality_rules, token_counts, warc
+from signalyard.llm import (
+    bloom_lm,
+    decontamination,
+    html_content,
+    line_dedup,
+    piece_encoding,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+    warc,
+)
 from signalyard.llm.vocabulary import load_vocabulary
 
 
@@ -12,6 +24,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near copies."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text decoded from them."""
     vocabulary = load_vocabulary()
@@ -19,6 +36,12 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_encoding.decode(ids, vocabulary)
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that an earlier one repeats."""
+    kept = line_dedup.without_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("row.doc_id", "n_lines", "n_kept", "text")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text measures and whether the quality rules keep it."""
     judged = quality_rules.judged(_table(spark, folder, "documents"))
@@ -26,6 +49,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                          "base_failed", "kept")
 
 
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that lie in benchmark passages, and a digest of the items found."""
+    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    texts = html_content.extract(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's credential-like spans, and those that look live."""
+    found = secret_scan.scan(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"),
+                        "spans", "live_spans")
+
+
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of words and greedy word pieces."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), load_vocabulary())
@@ -34,3 +77,8 @@ def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC records, then read every record back."""
     return warc.read_records(warc.write_archives(_table(spark, folder, "pages")))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under word counts and under the n-gram model."""
+    return bloom_lm.score(_table(spark, folder, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.session import new_work_folder
@@ -23,11 +23,16 @@ def packed(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
     """The whole row as one struct `row`, beside copies of (source, new name) columns.
 
     Working columns can then have any name: none clashes with the caller's.
-    `unpacked` gives the caller's columns back.
+    `row.*` gives the caller's columns back.
     """
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
                      *[df[f"`{source}`"].alias(name) for source, name in columns])
 
 
-def unpacked(df: DataFrame, *extra: str) -> DataFrame:
-    return df.select("row.*", *extra)
+def chosen(df: DataFrame, condition: Column) -> DataFrame:
+    """The caller's rows (struct `row`) for which a computed condition holds.
+
+    A plain filter would be moved below the columns it is computed from, and
+    so repeat their work for every element of an array; a generator stays put.
+    """
+    return df.select(F.inline(F.when(condition, F.array("row"))))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.vocabulary import Vocabulary
 
-REMEMBERED_WORDS = 300_000  # lengths kept per worker process; the words seen start over beyond it
+REMEMBERED_WORDS = 300_000  # the first words seen, and so the frequent ones, are kept per worker process
 
 
 class Automaton(dict):
@@ -64,9 +64,8 @@ class Automaton(dict):
                 total += len(char.encode())
         while node:
             total, node = total + self.popped[node], self.fail[node]
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = total
+        if len(self) < REMEMBERED_WORDS and len(word) < 64:
+            self[word] = total
         return total
 
 

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import xxhash
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -26,3 +28,59 @@ def longest_match(word, pieces):
         n += 1 if size else len(rest[0].encode())
         rest = rest[size or 1:]
     return n
+
+
+ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
+
+
+def simhash(text):
+    words = WORD.findall((text or "").translate(ASCII_LOWER))
+    if not words:
+        return 0
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def groups(fingerprints, radius):
+    """Smallest key reachable from each (key, fingerprint) by links of at most `radius` bits."""
+    names = [k for k, _ in fingerprints]
+    changed = True
+    while changed:
+        changed = False
+        for i, (_, a) in enumerate(fingerprints):
+            low = min(n for n, (_, b) in zip(names, fingerprints) if (a ^ b).bit_count() <= radius)
+            changed, names[i] = changed or low < names[i], low
+    return names
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
+def contamination(text, items):
+    """n_words, n_hit and the ids found, of one text and {id: text}."""
+    words = TERM.findall((text or "").translate(ASCII_LOWER))
+    hit, found = set(), set()
+    for item, passage in items:
+        terms = TERM.findall((passage or "").translate(ASCII_LOWER))
+        width = min(10, len(terms))
+        windows = {tuple(terms[i:i + width]) for i in range(len(terms) - width + 1)} if terms else set()
+        for i in range(len(words) - width + 1):
+            if tuple(words[i:i + width]) in windows:
+                hit |= set(range(i, i + width))
+                found.add(str(item))
+    return len(words), len(hit), sorted(found)
+
+
+SECRETS = (
+    ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                          re.IGNORECASE | re.ASCII), 2, 12),
+    ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
+    ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
+)
+
+
+def secrets(text):
+    found = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, pattern, group, least) in enumerate(SECRETS)
+             for m in pattern.finditer(text or "") if len(m[group]) >= least]
+    return ",".join(s for _, _, s in sorted(found))
