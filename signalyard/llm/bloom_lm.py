@@ -40,6 +40,7 @@ BLOCKS = 192  # 24 MB
 PROBES = 4
 BITS_PER_ENTRY = 8
 MIN_PAIR_COUNT = 2
+BATCH_BYTES = 4 << 20
 PAIR_SHARE = 0.3  # weight of the pair's estimate against that of the word alone
 END = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(0xBF58476D1CE4E5B9)
@@ -51,6 +52,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def pieces(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about `BATCH_BYTES` of text, or one text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            room = BATCH_BYTES + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, room, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a batch of texts, one after the other with end tokens, and the place after each text's last."""
     words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
@@ -76,7 +89,7 @@ def pairs(words: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches, 0):
         words, stops = tokens(batch.column(0))
         for size, found in ((1, words), (2, pairs(words, stops))):
             grams, n = np.unique(found, return_counts=True)
@@ -181,9 +194,7 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each of its words that isn't in the table of frequent ones."""
         grams, known, n_known = model.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in pieces(batches, 3):
             found, stops = tokens(batch.column(3))
             starts = np.concatenate([[0], stops[:-1]]).astype(np.int64)
             rows = np.repeat(np.arange(len(stops)), stops - starts)
@@ -199,10 +210,11 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
             sums = [pa.array(np.add.reduceat(x, starts)) for x in (hit.astype(np.int64), base, likely)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.nulls(len(ids), pa.int64()), pa.array(stops - starts), *sums], names=names)
-            rest, n = np.unique(np.stack([rows[~hit].astype(np.uint64), found[~hit]]), axis=1, return_counts=True)
+            rest = pd.DataFrame({"row": rows[~hit], "gram": found[~hit]}).value_counts(sort=False).reset_index()
+            n = rest["count"].to_numpy()
             empty = [pa.nulls(len(n), t) for t in (batch.column(1).type, pa.bool_(), pa.int64(), pa.float64())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rest[0].astype(np.int64)]), *empty[:2], pa.array(rest[1].view(np.int64)), pa.array(n),
+                [pa.array(ids[rest["row"].to_numpy()]), *empty[:2], pa.array(rest["gram"].to_numpy().view(np.int64)), pa.array(n),
                  empty[2], empty[3], empty[3]], names=names)
 
     names = ["id", "key", "held_out", "gram", "n_tokens", "n_known", "base", "score"]
