@@ -13,7 +13,7 @@ def as_text(c: str | Column, dtype: T.DataType) -> Column:
     Integers in decimal, doubles as their shortest round-trip decimal with at
     least one fraction digit ('40.3', '2.0'), timestamps in UTC as
     'YYYY-MM-DD HH:MM:SS[.ffffff]' with trailing fraction zeros removed, strings
-    unchanged.  Spark's casts already give exactly these forms in a UTC session.
+    unchanged.  Doubles keep an exponent only beyond 20 digits before the point.
     """
     col = F.col(c) if isinstance(c, str) else c
     if isinstance(dtype, T.StringType):
@@ -24,4 +24,9 @@ def as_text(c: str | Column, dtype: T.DataType) -> Column:
             F.concat(F.lit("."), F.regexp_replace(F.date_format(col, "SSSSSS"), "0+$", "")),
         ).otherwise(F.lit(""))
         return F.concat(F.date_format(col, "yyyy-MM-dd HH:mm:ss"), fraction)
-    return col.cast("string")
+    text = col.cast("string")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        digits = F.rtrim(text.try_cast("decimal(38,18)").cast("string"), F.lit("0"))
+        plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+        return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    return text

@@ -36,8 +36,8 @@ LOGGER_NAME = "collector"
 TAIL_BYTES = 1_048_576  # lenient mode reads this many trailing bytes
 LEVELS = ["INFO", "ERROR", "DEBUG", "WARNING"]  # bare level tokens recognised in a header
 HEADER_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(,\d{3})?\s+\S"
-TOKENS = r"^(\S+)\s+(\S+)(?:\s+(\S+))?(?:\s+(.*))?$"
-FROM_THIRD = r"^\S+\s+\S+\s+(.*)$"
+TOKENS = r"(?s)^(\S+)\s+(\S+)(?:\s+(\S+))?(?:\s+(.*))?\z"
+FROM_THIRD = r"(?s)^\S+\s+\S+\s+(.*)\z"
 
 
 def file_lines(files: DataFrame, lenient: bool = False) -> DataFrame:
@@ -56,7 +56,7 @@ def file_lines(files: DataFrame, lenient: bool = False) -> DataFrame:
         pieces = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     lines = files.select("path", "modified_at", F.posexplode(pieces).alias("line_no", "line"))
     if not lenient:
-        lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
+        lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     return lines
 
 
@@ -84,7 +84,7 @@ def entries_from_lines(lines: DataFrame, lenient: bool = False, logger_name: str
         chars = "".join(sorted(set(logger_name + " ")))
         message = F.ltrim(message, F.lit(chars))
     else:
-        message = F.regexp_replace(message, "^" + logger_name + r"\s+", "")
+        message = F.regexp_replace(message, r"^\Q" + logger_name + r"\E\s+", "")
     marked = lines.select(
         "path", "modified_at", "line_no", "line",
         is_header.alias("is_header"),

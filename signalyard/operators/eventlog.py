@@ -25,7 +25,7 @@ from signalyard.functions.ids import entry_id, id_after, id_at_or_after, id_at_o
 from signalyard.functions.text import as_text
 from signalyard.functions.times import with_client_time
 from signalyard.operators.ordering import global_rank, id_bucket, newest_per_stream
-from signalyard.session import new_work_folder
+from signalyard.session import new_work_folder, table_exists
 
 ENTRY_KEY = ["tenant", "stream", "entry_id"]
 EVENT_TEXT_FIELDS = ["event_name", "site", "app", "user", "properties"]
@@ -196,11 +196,7 @@ class EventLog:
 
     # reading -----------------------------------------------------------
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        return table_exists(self.spark, self.path)
 
     def raw(self) -> DataFrame:
         cols = ", ".join(f"{n} {t}" for n, t in LOG_COLUMNS + LOG_PARTITIONS)
@@ -212,12 +208,21 @@ class EventLog:
         """Distinct entries as (tenant, stream, entry_id, data, id_ms, id_seq)."""
         return self.raw().select("tenant", "stream", "entry_id", "data", "id_ms", "id_seq").dropDuplicates(ENTRY_KEY)
 
-    def high_water(self, tenant: str, stream: str, before_batch: int | None = None) -> tuple[int, int] | None:
-        """Greatest id of a stream, over batches before `before_batch`; one row reaches the driver."""
-        rows = stream_of(self.raw(), tenant, stream)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < F.lit(before_batch))
-        top = rows.agg(F.max(F.struct("id_ms", "id_seq")).alias("m")).first()["m"]
+    def high_water(self, tenant: str, stream: str, batch_id: int | None = None) -> tuple[int, int] | None:
+        """Greatest id of a stream that comes before batch `batch_id`; one row at a time reaches the driver.
+
+        A batch that is in the log already was stamped after what lies below its
+        first id, so a replay starts from the same place.
+        """
+        rows, place = stream_of(self.raw(), tenant, stream), F.struct("id_ms", "id_seq")
+        if batch_id is not None:
+            own = F.col("batch_id") == F.lit(batch_id)
+            first = rows.where(own).agg(F.min(place).alias("m")).first()["m"]
+            rows = rows.where(~own)
+            if first is not None:
+                same = F.col("id_ms") == first["id_ms"]
+                rows = rows.where((F.col("id_ms") < first["id_ms"]) | (same & (F.col("id_seq") < first["id_seq"])))
+        top = rows.agg(F.max(place).alias("m")).first()["m"]
         return None if top is None else (top["id_ms"], top["id_seq"])
 
     # writing -----------------------------------------------------------
@@ -234,7 +239,8 @@ class EventLog:
         out = out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         ordered = out.select(*[n for n, _ in LOG_COLUMNS], *[n for n, _ in LOG_PARTITIONS])
         (
-            ordered.repartition("tenant", "stream", "batch_id")
+            # by hour of the id, so that many tasks write a large stream
+            ordered.repartition("tenant", "stream", "batch_id", F.floor(F.col("id_ms") / 3_600_000))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*[n for n, _ in LOG_PARTITIONS])

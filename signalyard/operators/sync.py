@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 
 from signalyard.functions.ids import entry_id, id_after, parse_id
 from signalyard.operators.ordering import global_rank
+from signalyard.session import table_exists
 
 PAGE_BYTES = 256 * 1024 * 1024  # a page holds this many bytes of rows
 DEFAULT_PAGE_ROWS = 1000
-BROADCAST_BATCH_ROWS = 2_000_000  # batches up to this many keys join a large target by broadcast
 
 RUN_SCHEMA = T.StructType(
     [
@@ -92,20 +92,14 @@ def scan_table_since(
 
 
 # the anti-join -----------------------------------------------------------
-def new_rows(batch: DataFrame, target: DataFrame, keys: list[str], batch_rows: int | None = None) -> DataFrame:
+def new_rows(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose key matches no target row; batch duplicates and null keys are kept.
 
-    When the batch size is known and small, the target is probed with the
-    broadcast batch keys (a semi-join) and the batch anti-joined against the
-    broadcast hits, so the large target is scanned once and never shuffled.
-    Otherwise a plain left anti-join lets AQE pick the strategy.
+    Target rows that share a key with the batch are found first, so only those
+    keys meet the batch; Spark picks each join's strategy by the sizes it finds.
     """
-    target_keys = target.select(*keys)
-    if batch_rows is not None and batch_rows <= BROADCAST_BATCH_ROWS:
-        probe = batch.select(*keys).dropDuplicates()
-        hits = target_keys.join(F.broadcast(probe), keys, "left_semi").dropDuplicates()
-        return batch.join(F.broadcast(hits), keys, "left_anti")
-    return batch.join(target_keys, keys, "left_anti")
+    hits = target.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi").distinct()
+    return batch.join(hits, keys, "left_anti")
 
 
 def batch_bounds(batch: DataFrame, position_cols: list[str]) -> tuple[int, dict | None]:
@@ -116,11 +110,7 @@ def batch_bounds(batch: DataFrame, position_cols: list[str]) -> tuple[int, dict
 
 # target tables -----------------------------------------------------------
 def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return table_exists(spark, path)
 
 
 def ensure_target(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -225,7 +215,7 @@ def sync_events(
         batch = batch.where(~id_after("id_ms", "id_seq", upper))
         new_checkpoint = f"{upper[0]}-{upper[1]}"
         target = ensure_target(spark, target_path, batch.drop("id_ms", "id_seq"))
-        fresh = new_rows(batch, target, list(keys), batch_rows=read)
+        fresh = new_rows(batch, target, list(keys))
         inserted = append_by_name(fresh, target, target_path) if read else 0
         runs.record(
             [{**base, "status": "Completed", "batch_count": read, "inserted": inserted, "skipped": read - inserted,
@@ -233,7 +223,7 @@ def sync_events(
         )
         return SyncResult("Completed", read, inserted, read - inserted, new_checkpoint, fresh)
     except Exception as exc:
-        runs.record([{**base, "status": "Failed", "batch_count": 0, "error": str(exc)[:2000], "ended_at": utc_now()}])
+        runs.record([{**base, "status": "Failed", "batch_count": 0, "error": str(exc), "ended_at": utc_now()}])
         raise
 
 
@@ -263,7 +253,7 @@ def sync_table(
         upper = TablePosition(top[cursor], top[key])
         batch = batch.where(~after_table_position(cursor, key, upper))
         target = ensure_target(spark, target_path, source)
-        fresh = new_rows(batch, target, [key], batch_rows=read)
+        fresh = new_rows(batch, target, [key])
         inserted = append_by_name(fresh, target, target_path)
         runs.record(
             [{**base, "status": "Completed", "batch_count": read, "inserted": inserted, "skipped": read - inserted,
@@ -271,7 +261,7 @@ def sync_table(
         )
         return SyncResult("Completed", read, inserted, read - inserted, upper.text(), fresh)
     except Exception as exc:
-        runs.record([{**base, "status": "Failed", "batch_count": 0, "error": str(exc)[:2000], "ended_at": utc_now()}])
+        runs.record([{**base, "status": "Failed", "batch_count": 0, "error": str(exc), "ended_at": utc_now()}])
         raise
 
 
@@ -309,7 +299,7 @@ def sync_events_paged(
         inserted = 0
         if count:
             target = spark.read.parquet(target_path)
-            fresh = new_rows(rows, target, list(keys), batch_rows=count)
+            fresh = new_rows(rows, target, list(keys))
             inserted = append_by_name(fresh, target, target_path)
             current = f"{top['id_ms']}-{top['id_seq']}"
         total += inserted

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,31 @@ BULK_COLUMNS = [
 ]
 
 
-def write_outcomes(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def landed_batch(*requests: DataFrame) -> int:
+    """A batch id made from the landed request ids: the same requests, in any order or repeated, are the same batch."""
+    ids = [r.select(F.lit(i).alias("kind"), "request_id").distinct() for i, r in enumerate(requests)]
+    total = F.coalesce(F.sum(F.xxhash64("kind", "request_id").cast("decimal(38,0)")), F.lit(0))
+    text = F.concat_ws(":", total.cast("string"), F.count(F.lit(1)))
+    return reduce(DataFrame.unionByName, ids).agg(F.pmod(F.xxhash64(text), F.lit(1 << 62)).alias("id")).first()["id"]
+
+
+def write_outcomes(spark: SparkSession, rows: DataFrame, folder: str, batch_id: int = 0) -> DataFrame:
     """Write accepted and rejected rows in one pass, as two partitions, and read them back.
 
     outcome=accepted is the accepted-events table and outcome=rejected the
     rejects table; a single write avoids computing the ingest plan twice.
     """
     labelled = rows.withColumn("outcome", F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")))
-    labelled.write.mode("overwrite").partitionBy("outcome").parquet(folder)
-    return spark.read.parquet(folder).drop("outcome")
+    write_batch(labelled, folder, batch_id, "outcome")
+    schema = labelled.withColumn("batch_id", F.lit(batch_id).cast("bigint")).schema
+    written = spark.read.schema(schema).parquet(folder).where(F.col("batch_id") == F.lit(batch_id))
+    return written.drop("outcome", "batch_id")
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int, *partitions: str) -> None:
+    """Write rows as one batch of a table: a rerun replaces the batch and leaves the others alone."""
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partitions).parquet(folder)
 
 
 def ingest_events(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
@@ -115,7 +133,7 @@ def append_accepted(
     spark: SparkSession, events: DataFrame, log: EventLog, tenant: str, stream: str, batch_id: int
 ) -> DataFrame:
     """Stamp ids after the stream's high-water mark (from earlier batches) and append as `batch_id`."""
-    high = log.high_water(tenant, stream, before_batch=batch_id) if log.exists() else None
+    high = log.high_water(tenant, stream, batch_id=batch_id) if log.exists() else None
     stamped = ops.stamp_ids(events, tenant, stream, high)
     log.append(to_log_rows(stamped), batch_id)
     return stamped
@@ -127,12 +145,14 @@ def append_events(
     tenant: str = COLLECTOR_TENANT,
     stream: str = INGEST_STREAM,
     log_path: str | None = None,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     zone: str = "UTC",
 ) -> DataFrame:
     """Accepted single events appended to a stream of the log; returns the entries written."""
     log = EventLog(spark, log_path or new_work_folder(spark, "log"))
-    accepted_rows = ops.ingest_single(table(spark, folder, "event_payloads"), zone).where("accepted")
+    payloads = table(spark, folder, "event_payloads")
+    batch_id = landed_batch(payloads) if batch_id is None else batch_id
+    accepted_rows = ops.ingest_single(payloads, zone).where("accepted")
     stamped = append_accepted(spark, accepted_rows.drop("accepted", "error"), log, tenant, stream, batch_id)
     # the id order is total (received_at, request_id), so this is exactly what was written
     return stamped.select(
@@ -147,7 +167,7 @@ def collect_events(
     tenant: str = COLLECTOR_TENANT,
     stream: str = INGEST_STREAM,
     out: str | None = None,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     limit: int = ops.DEFAULT_LIMIT,
     zone: str = "UTC",
 ) -> DataFrame:
@@ -163,8 +183,9 @@ def collect_events(
     bulk = table(spark, folder, "bulk_requests")
     marks = ops.quota_marks(payloads, bulk, limit)
     rows = ops.apply_quota(ops.all_ingested(payloads, bulk, zone), marks)
-    outcomes = write_outcomes(spark, rows, f"{base}/ingested")
-    ops.reject_report(outcomes).write.mode("overwrite").parquet(f"{base}/reject_report")
+    batch_id = landed_batch(payloads, bulk) if batch_id is None else batch_id
+    outcomes = write_outcomes(spark, rows, f"{base}/ingested", batch_id)
+    write_batch(ops.reject_report(outcomes), f"{base}/reject_report", batch_id)
     log = EventLog(spark, f"{base}/log")
     good = outcomes.where("accepted").drop("accepted", "error")
     stamped = append_accepted(spark, good, log, tenant, stream, batch_id)

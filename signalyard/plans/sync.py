@@ -44,8 +44,9 @@ def sync_events(spark: SparkSession, folder: str, target_path: str | None = None
     cfg = sync_config(spark, folder, EVENT_CONFIG) or {"checkpoint": None, "enabled": True}
     target = target_path or seeded_warehouse(spark, folder)
     runs = sync_ops.RunLog(spark, runs_path or new_work_folder(spark, "sync-runs"))
+    checkpoint = runs.last_checkpoint(EVENT_CONFIG) or cfg["checkpoint"]
     result = sync_ops.sync_events(
-        spark, source_events(spark, folder), target, runs, EVENT_CONFIG, cfg["checkpoint"], bool(cfg["enabled"])
+        spark, source_events(spark, folder), target, runs, EVENT_CONFIG, checkpoint, bool(cfg["enabled"])
     )
     return added_rows(spark, folder, target, result)
 
@@ -64,7 +65,8 @@ def sync_table(spark: SparkSession, folder: str, target_path: str | None = None,
     cfg = sync_config(spark, folder, TABLE_CONFIG) or {"checkpoint": None, "enabled": True}
     target = target_path or new_work_folder(spark, "site-records")
     runs = sync_ops.RunLog(spark, runs_path or new_work_folder(spark, "sync-runs"))
-    sync_ops.sync_table(spark, table(spark, folder, "site_records"), target, runs, TABLE_CONFIG, cfg["checkpoint"])
+    checkpoint = runs.last_checkpoint(TABLE_CONFIG) or cfg["checkpoint"]
+    sync_ops.sync_table(spark, table(spark, folder, "site_records"), target, runs, TABLE_CONFIG, checkpoint)
     return spark.read.parquet(target)
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -55,5 +55,12 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/signalyard/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(base: str, name: str) -> str:
-    return os.path.join(base, name)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is at `path`; any error but a missing table is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

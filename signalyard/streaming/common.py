@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from signalyard.session import table_exists
+
 
 def write_epoch(df: DataFrame, path: str, epoch: int, partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows as partition batch_id=epoch (a replay overwrites it)."""
@@ -27,17 +29,9 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partitions: tuple[str, ...
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table written by earlier micro-batches, or an empty frame before the first one."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-
-
-def written_before(spark: SparkSession, path: str, schema: str, epoch: int) -> DataFrame:
-    """Rows written by micro-batches before `epoch` (a replayed epoch ignores its own earlier write)."""
-    from pyspark.sql import functions as F
-
-    return read_or_empty(spark, path, schema + ", batch_id bigint").where(F.col("batch_id") < F.lit(epoch))
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -25,7 +25,7 @@ from signalyard.plans.ingest import to_log_rows
 from signalyard.sources.tables import SCHEMAS
 from signalyard.streaming.common import read_or_empty, run_available, write_epoch
 
-SLOT = 100_000  # rows one arrival microsecond can hold
+SLOT = 1 << 50  # ids kept for each arrival microsecond, more than any log holds
 
 OUTCOME_SCHEMA = (
     "endpoint string, request_id bigint, pos int, accepted boolean, error string, event_name string, "
@@ -95,7 +95,7 @@ def process_batch(
     )
     result = good.select(*cols, "entry_id", "id_ms", "id_seq").unionByName(bad)
     write_epoch(result, outcomes_path, epoch)
-    written = spark.read.parquet(outcomes_path).where((F.col("batch_id") == epoch) & F.col("accepted"))
+    written = spark.read.schema(OUTCOME_SCHEMA + ", batch_id bigint").parquet(outcomes_path).where((F.col("batch_id") == epoch) & F.col("accepted"))
     entries = written.withColumn("tenant", F.lit(tenant)).withColumn("stream", F.lit(stream))
     log.append(to_log_rows(entries), epoch)
 

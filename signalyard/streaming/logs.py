@@ -185,7 +185,7 @@ def start_sync(
         inserted = 0
         if read:
             target = sync_ops.ensure_target(spark, target_path, events.select(*WAREHOUSE_COLUMNS))
-            fresh = sync_ops.new_rows(events, target, ["tenant", "stream", "name"], batch_rows=read)
+            fresh = sync_ops.new_rows(events, target, ["tenant", "stream", "name"])
             inserted = sync_ops.append_by_name(fresh, target, target_path)
         runs.record([{
             "run_id": epoch, "config": config, "status": "Completed" if read else "Skipped", "batch_id": 0,

@@ -119,9 +119,8 @@ def test_bulk_bodies(spark):
 def test_anti_join_keeps_duplicates_and_null_keys(spark):
     batch = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k bigint")
     target = spark.createDataFrame([(1,), (None,)], "k bigint")
-    for rows in (None, 10):
-        got = sorted((r["k"] is None, r["k"] or 0) for r in sync.new_rows(batch, target, ["k"], rows).collect())
-        assert got == [(False, 2), (False, 2), (True, 0)]
+    got = sorted((r["k"] is None, r["k"] or 0) for r in sync.new_rows(batch, target, ["k"]).collect())
+    assert got == [(False, 2), (False, 2), (True, 0)]
 
 
 def test_pack_and_unpack_round_trip(spark):
@@ -244,3 +243,83 @@ def test_table_sync_splits_agree(spark, scratch):
     second = sync.sync_table(spark, src, f"{scratch}/t", runs, "c", first.checkpoint)
     assert first.inserted + second.inserted == 12
     assert spark.read.parquet(f"{scratch}/t").count() == 12
+
+
+def _requests(spark, folder, ids, at="2026-03-05 10:00:00"):
+    """Landed single requests, made up for the test."""
+    rows = [(i, "c", "app.active", "2026-03-05T09:00:00Z", "s", "a", None, "{}") for i in ids]
+    columns = "request_id bigint, client string, event_name string, captured_at string, site string, app string, user string, properties string"
+    spark.createDataFrame(rows, columns).selectExpr("*", f"timestamp'{at}' AS received_at").write.parquet(
+        f"{folder}/event_payloads.parquet")
+
+
+def test_second_batch_keeps_the_first_and_a_replay_adds_nothing(spark, scratch):
+    from signalyard.operators.eventlog import EventLog
+    from signalyard.plans import ingest
+
+    _requests(spark, f"{scratch}/a", [1, 2, 3])
+    _requests(spark, f"{scratch}/b", [4, 5])
+    log = f"{scratch}/log"
+    for part in ("a", "b"):
+        ingest.append_events(spark, f"{scratch}/{part}", log_path=log).count()
+    before = sorted(tuple(r) for r in EventLog(spark, log).raw().select("entry_id", "request_id").collect())
+    assert [r for _, r in before] == [1, 2, 3, 4, 5]
+    ingest.append_events(spark, f"{scratch}/a", log_path=log).count()
+    assert sorted(tuple(r) for r in EventLog(spark, log).raw().select("entry_id", "request_id").collect()) == before
+
+
+def test_ingest_of_no_requests(spark, scratch):
+    from signalyard.plans import ingest
+
+    _requests(spark, scratch, [1])
+    empty = f"{scratch}/empty"
+    spark.read.parquet(f"{scratch}/event_payloads.parquet").limit(0).write.parquet(f"{empty}/event_payloads.parquet")
+    assert ingest.ingest_events(spark, empty).count() == 0
+
+
+def test_large_stream_is_written_by_many_tasks(spark, scratch):
+    from signalyard.operators.eventlog import EventLog
+
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(key, "16k")
+    try:
+        rows = spark.range(40_000).selectExpr("'t' AS tenant", "'s' AS stream", "concat(id * 3600, '-0') AS entry_id",
+                                              "map('v', sha1(cast(id AS string))) AS data")
+        EventLog(spark, f"{scratch}/log").import_entries(rows)
+    finally:
+        spark.conf.unset(key)
+    log = EventLog(spark, f"{scratch}/log").raw()
+    assert log.count() == 40_000
+    assert len(log.inputFiles()) > 1
+
+
+def test_text_log_keeps_unusual_characters(spark):
+    from signalyard.operators import applog
+
+    text = "2026-03-05 10:00:00,000 INFO my+app one\rtwo three\r\r\n"
+    files = spark.createDataFrame([("f", bytearray(text.encode()), len(text.encode()))],
+                                  "path string, content binary, length bigint").selectExpr(
+                                      "*", "timestamp'2026-03-05 10:00:00' AS modified_at")
+    (row,) = applog.log_entries(files, logger_name="my+app").collect()
+    assert (row.timestamp, row.level) == ("2026-03-05 10:00:00,000", "INFO")
+    assert row.message.startswith("one\rtwo three")
+
+
+def test_doubles_are_plain_decimals(spark):
+    from pyspark.sql import types as T
+
+    from signalyard.functions.text import as_text
+
+    df = spark.createDataFrame([(12345678.5,), (0.0001,), (2.0,), (1e8,), (None,)], "x double")
+    assert [r[0] for r in df.select(as_text("x", T.DoubleType())).collect()] == [
+        "12345678.5", "0.0001", "2.0", "100000000.0", None]
+
+
+def test_second_sync_starts_at_the_stored_checkpoint(spark, scratch, sf0001):
+    from signalyard.operators.sync import RunLog
+    from signalyard.plans import sync
+
+    target, runs = sync.seeded_warehouse(spark, sf0001), f"{scratch}/runs"
+    assert sync.sync_events(spark, sf0001, target, runs).count() > 0
+    sync.sync_events(spark, sf0001, target, runs)
+    assert [r.status for r in RunLog(spark, runs).read().orderBy("run_id").collect()] == ["Completed", "Skipped"]
