@@ -40,7 +40,7 @@ BLOCKS = 192  # 24 MB
 PROBES = 4
 BITS_PER_ENTRY = 8
 MIN_PAIR_COUNT = 2
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 PAIR_SHARE = 0.3  # weight of the pair's estimate against that of the word alone
 END = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(0xBF58476D1CE4E5B9)
@@ -201,7 +201,8 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
             at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
             hit = known[at] == found if len(known) else np.zeros(len(found), bool)
             base = np.where(hit, np.log10(((n_known[at] if len(known) else 0) + 0.1) / below), 0.0)
-            single, pair = grams.counts(found), grams.counts(pairs(found, stops))
+            different, places = np.unique(found, return_inverse=True)
+            single, pair = grams.counts(different)[places], grams.counts(pairs(found, stops))
             before = np.concatenate([grams.counts(np.array([END])), single[:-1]])
             pair = np.minimum(pair, np.minimum(single, before))
             share = np.where(before > 0, PAIR_SHARE, 0.0)
