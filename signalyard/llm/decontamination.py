@@ -64,15 +64,19 @@ def search(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
     anchor_terms = anchors.select("word").distinct()
     postings = staged(docs.select("key", "hash", F.posexplode("words").alias("place", "word")).join(
         anchor_terms, "word"), "postings")
-    placed = postings.join(anchors, "word").select(
-        "key", "hash", "item", "item_words", "at", (F.col("place") - F.col("at")).alias("start"))
-    found = placed.groupBy("key", "hash", "item", "item_words", "start").agg(
+    # Rows carry a passage's hash; its words are joined to the few matches at the end.
+    passage = F.xxhash64("item", "item_words").alias("passage")
+    located = anchors.select("word", "at", passage, (F.size("item_words") == 1).alias("single"))
+    placed = postings.join(located, "word").select(
+        "key", "hash", "passage", "single", "at", (F.col("place") - F.col("at")).alias("start"))
+    found = placed.groupBy("key", "hash", "passage", "single", "start").agg(
         F.min("at").alias("low"), F.max("at").alias("high"))
-    exact = (F.col("low") < F.col("high")) | (F.size("item_words") == 1)
-    near = found.groupBy("key", "hash", "item", "item_words", F.floor(F.col("start") / slop).alias("stretch")).agg(
+    exact = (F.col("low") < F.col("high")) | F.col("single")
+    near = found.groupBy("key", "hash", "passage", F.floor(F.col("start") / slop).alias("stretch")).agg(
         F.collect_set(F.when(exact, F.col("start"))).alias("starts"), F.min("low").alias("low"),
         F.max("high").alias("high"))
-    return near.where((F.size("starts") > 0) | (F.col("low") < F.col("high"))).select(
+    passages = items.select("item", F.col("words").alias("item_words")).withColumn("passage", passage)
+    return near.where((F.size("starts") > 0) | (F.col("low") < F.col("high"))).join(passages, "passage").select(
         "key", "hash", "item", "item_words", "starts")
 
 
