@@ -8,6 +8,8 @@ all events is pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,3 +155,63 @@ def top_sites(events: DataFrame, n: int = 20) -> DataFrame:
         "events",
         (F.col("events") / F.lit(float(total) if total else None)).alias("share"),
     )
+
+
+def activity_gaps(events: DataFrame, threshold: dt.timedelta, as_of: dt.datetime) -> DataFrame:
+    """Spans longer than `threshold` without a heartbeat, per site and app; the last one may still be open at `as_of`.
+
+    A heartbeat's successor is looked up within its day; a day's last heartbeat
+    takes the first one of the next day that has any.
+    """
+    key = ["site", "app"]
+    beats = events.where((F.col("event_name") == HEARTBEAT) & F.col("site").isNotNull() & F.col("app").isNotNull()).select(
+        *key, F.col("captured_at").alias("gap_start")).distinct().withColumn("day", F.to_date("gap_start"))
+    within = Window.partitionBy(*key, "day").orderBy("gap_start")
+    ordered = beats.select(*key, "day", "gap_start", F.lead("gap_start").over(within).alias("next"),
+                           F.first("gap_start").over(within).alias("first"))
+    last = ordered.where("next IS NULL").withColumn(
+        "next", F.lead("first").over(Window.partitionBy(*key).orderBy("day")))
+    pairs = ordered.where("next IS NOT NULL").unionByName(last)
+    micros = F.unix_micros(F.coalesce("next", F.lit(as_of).cast("timestamp"))) - F.unix_micros("gap_start")
+    return pairs.where(micros > F.lit(threshold // dt.timedelta(microseconds=1))).select(
+        *key, "gap_start", F.col("next").alias("gap_end"), (micros / F.lit(1_000_000.0)).alias("gap_seconds"))
+
+
+def week_of(time: str):
+    """The Monday of a time's week."""
+    return F.to_date(F.date_trunc("week", F.col(time)))
+
+
+def site_retention(events: DataFrame) -> DataFrame:
+    """Sites by the week of their first activity, and how many of them were active in each week since."""
+    active = events.where(F.col("site").isNotNull()).select("site", week_of("captured_at").alias("week")).distinct()
+    started = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("site")))
+    weekly = started.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("sites"))
+    # from here on there is one row per cohort
+    cohorts = weekly.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "sites"))).alias("active"), F.max("week").alias("latest"))
+    cohorts = cohorts.withColumn("latest", F.max("latest").over(Window.partitionBy(F.lit(0))))
+    weeks = cohorts.select("cohort_week", "active", F.try_element_at("active", "cohort_week").alias("cohort_sites"), F.posexplode(
+        F.sequence("cohort_week", "latest", F.expr("INTERVAL 7 DAYS"))).alias("week_number", "week"))
+    sites = F.coalesce(F.try_element_at("active", "week"), F.lit(0))
+    return weeks.select("cohort_week", "week_number", "cohort_sites", sites.cast("bigint").alias("active_sites"),
+                        (sites / F.col("cohort_sites")).alias("retention"))
+
+
+def feature_adoption(events: DataFrame) -> DataFrame:
+    """Per week, app and feature: the sites that used it, out of the app's active sites.
+
+    A feature event is named after its app, '_' and the feature.  Every event
+    also counts under the null feature, which gives the active sites in the
+    same pass.
+    """
+    prefix = F.concat("app", F.lit("_"))
+    feature = F.when(F.col("event_name").startswith(prefix) & (F.col("event_name") != HEARTBEAT)
+                     & (F.char_length("event_name") > F.char_length(prefix)),
+                     F.substring("event_name", F.char_length(prefix) + 1, F.char_length("event_name")))
+    used = events.where(F.col("site").isNotNull() & F.col("app").isNotNull()).select(
+        week_of("captured_at").alias("week"), "app", "site", F.explode(F.array(F.lit(None).cast("string"), feature)).alias("feature"))
+    sites = used.distinct().groupBy("week", "app", "feature").agg(F.count(F.lit(1)).alias("sites"))
+    everyone = F.max(F.when(F.col("feature").isNull(), F.col("sites"))).over(Window.partitionBy("week", "app"))
+    return sites.withColumn("active_sites", everyone).where("feature IS NOT NULL").select(
+        "week", "app", "feature", "sites", "active_sites", (F.col("sites") / F.col("active_sites")).alias("adoption"))

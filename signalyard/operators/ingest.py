@@ -26,6 +26,7 @@ INVALID_TIME = "Invalid captured_at"
 NOT_A_LIST = "Events must be a list"
 NOT_AN_OBJECT = "Event must be an object"
 OVER_QUOTA = "Rate limit exceeded"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # default quota: requests per client and window, window seconds per endpoint
 DEFAULT_LIMIT = 10
@@ -87,19 +88,33 @@ def ingest_single(payloads: DataFrame, zone: str = "UTC") -> DataFrame:
     return validate_and_normalise(requests, zone)
 
 
+def last_of_each_key(fields: Column) -> Column:
+    """A map read from JSON without the entries that a later one of the same key replaces."""
+    names = F.map_keys(fields)
+    return F.map_from_entries(F.filter(F.map_entries(fields), lambda field, i: ~F.array_contains(
+        F.slice(names, i + 2, F.size(names)), field["key"])))
+
+
 def split_bulk(bulk: DataFrame, zone: str = "UTC") -> DataFrame:
     """One row per list element of each landed bulk request.
 
-    The body is parsed once as a variant.  A body that is not a JSON list gives
-    one rejected row with a null pos; '[]' gives no rows; an element that is not
-    a JSON object is rejected with null fields.  Object fields are read by
-    exact name: strings as they are, other JSON values as their JSON text.
+    The body is parsed as a variant.  A body that is not a JSON list, or has
+    text after its list, gives one rejected row with a null pos; '[]' gives no
+    rows; an element that is not a JSON object is rejected with null fields.
+    Object fields are read by exact name: strings as they are, other JSON
+    values as their JSON text; of a repeated field the last one counts.
     """
-    requests = landed_once(bulk)
-    elements = F.try_variant_get(F.try_parse_json("events"), "$", "array<variant>")
+    # only a text that is one whole JSON value leaves the mark behind it readable
+    marked = F.from_json(F.concat(F.lit('{"list":'), "events", F.lit(',"end":0}')), "list array<string>, end int", STRICT_JSON)
+    strict = F.try_variant_get(F.try_parse_json("events"), "$", "array<variant>")
+    # a variant takes no object with a repeated key: such a body is read element by element
+    single_keys = F.transform("marked.list", lambda text: F.try_parse_json(F.coalesce(
+        F.to_json(last_of_each_key(F.from_json(text, "map<string,string>", STRICT_JSON))), text)))
     # parse once per request, before exploding: anything computed beside the generator
     # would be evaluated again for every element
-    lists = requests.select("request_id", "client", "received_at", elements.alias("elements")).withColumn(
+    requests = landed_once(bulk).select("request_id", "client", "received_at", "events", marked.alias("marked"))
+    lists = requests.select("request_id", "client", "received_at", F.when(
+        F.col("marked.end") == 0, F.coalesce(strict, single_keys)).alias("elements")).withColumn(
         "is_list", F.col("elements").isNotNull()
     )
     exploded = lists.select(

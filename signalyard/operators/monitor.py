@@ -74,6 +74,44 @@ def stream_lag(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
     return out.withColumn("lag", F.col("pending") + F.col("undelivered"))
 
 
+def _hour(time):
+    return F.date_trunc("hour", time)
+
+
+def consumer_lag_series(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Pending and undelivered entries per stream and group at the end of every hour.
+
+    Arrivals, deliveries and acknowledgements become hourly changes first; only
+    those small sums are accumulated.  An entry counts from its arrival on,
+    whatever its delivery record says.
+    """
+    group = [*STREAM, "consumer_group"]
+    arrival = F.timestamp_millis("id_ms")
+    arrived = entries.groupBy(*STREAM, _hour(arrival).alias("hour")).agg(F.count(F.lit(1)).alias("arrived"))
+    records = deliveries.groupBy(*group, "entry_id").agg(
+        F.max("delivered_at").alias("delivered_at"), F.max("acked_at").alias("acked_at"))
+    known = records.join(entries.select(*STREAM, "entry_id", arrival.alias("arrival")), [*STREAM, "entry_id"]).select(
+        *group, F.when(F.col("delivered_at").isNotNull(), _hour(F.greatest("delivered_at", "arrival"))).alias("taken"),
+        F.when(F.col("acked_at").isNotNull(), _hour(F.greatest("acked_at", "arrival"))).alias("done"))
+    waits = F.col("taken").isNotNull() & (F.col("done").isNull() | (F.col("done") > F.col("taken")))
+    one, none = F.lit(1), F.lit(0)
+    steps = F.array(F.struct(F.when(waits, F.col("taken")).alias("hour"), one.alias("pending"), none.alias("done")),
+                    F.struct(F.col("done").alias("hour"), F.when(waits, -one).otherwise(none).alias("pending"), one.alias("done")))
+    changes = known.select(*group, F.inline(steps)).where("hour IS NOT NULL").groupBy(*group, "hour").agg(
+        F.sum("pending").alias("pending"), F.sum("done").alias("done"))
+    latest = arrived.select("hour").unionByName(deliveries.select(_hour(F.greatest("delivered_at", "acked_at")).alias("hour")))
+    end = latest.agg(F.max("hour")).first()[0]
+    starts = arrived.groupBy(*STREAM).agg(F.min("hour").alias("start"))
+    grid = deliveries.select(*group).distinct().join(starts, STREAM).select(
+        *group, F.explode(F.sequence("start", F.lit(end).cast("timestamp"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    so_far = Window.partitionBy(*group).orderBy("hour")
+    total = {c: F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in ("arrived", "pending", "done")}
+    filled = grid.join(arrived, [*STREAM, "hour"], "left").join(changes, [*group, "hour"], "left")
+    return filled.select(*group, "hour", total["pending"].alias("pending"),
+                         (total["arrived"] - total["done"] - total["pending"]).alias("undelivered"),
+                         (total["arrived"] - total["done"]).alias("lag"))
+
+
 def consumer_stats(deliveries: DataFrame, as_of) -> DataFrame:
     """Per consumer: pending rows, idle seconds since its latest activity, and its group's totals."""
     last = F.greatest(F.max("delivered_at"), F.max("acked_at"))
@@ -261,6 +299,7 @@ def volume_anomalies(entries: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 
 __all__ = [
+    "consumer_lag_series",
     "consumer_stats",
     "hourly_volume",
     "id_ms",

@@ -47,6 +47,11 @@ def stream_lag(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.stream_lag(log_entries(spark, folder), table(spark, folder, "deliveries"))
 
 
+def consumer_lag_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly backlog per stream and consumer group."""
+    return monitor.consumer_lag_series(log_entries(spark, folder), table(spark, folder, "deliveries"))
+
+
 def consumer_stats(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Pending count and idle time per consumer, with group totals."""
     return monitor.consumer_stats(table(spark, folder, "deliveries"), as_of)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import analytics, runs
 from signalyard.plans.common import table
 from signalyard.plans.ingest import accepted
 
+HEARTBEAT_INTERVAL = dt.timedelta(hours=6)
+DEFAULT_AS_OF = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
+
 
 def event_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted events per capture day, event name and app."""
@@ -64,6 +69,22 @@ def top_sites(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return analytics.top_sites(accepted(spark, folder), n)
 
 
+def site_activity_gaps(spark: SparkSession, folder: str, threshold: dt.timedelta = HEARTBEAT_INTERVAL,
+                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Spans in which a site's app sent no heartbeat for longer than the threshold."""
+    return analytics.activity_gaps(accepted(spark, folder), threshold, as_of)
+
+
+def site_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohorts of sites and how many stayed active."""
+    return analytics.site_retention(accepted(spark, folder))
+
+
+def feature_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of an app's active sites that used each of its features, per week."""
+    return analytics.feature_adoption(accepted(spark, folder))
+
+
 def sync_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sync run from the per-batch history."""
     return runs.run_report(table(spark, folder, "sync_runs"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from signalyard.functions.ids import id_after, id_ms, id_seq, parse_id
 from signalyard.functions.sizes import entry_bytes
 from signalyard.operators import sync as sync_ops
 from signalyard.operators.eventlog import ENTRY_KEY, event_view
+from signalyard.operators.ingest import REQUIRED_FIELDS, missing_error, missing_fields
 from signalyard.sources.tables import SCHEMAS
 from signalyard.streaming.common import read_or_empty, run_available, write_epoch
 
@@ -77,7 +79,14 @@ def hourly_stats(spark: SparkSession, out: str) -> DataFrame:
 
 # consumption ---------------------------------------------------------------
 DELIVERY_SCHEMA = "entry_id string, consumer string, delivered_at timestamp, acked_at timestamp"
-PROCESSED_SCHEMA = "entry_id string, data map<string,string>, processed_again boolean"
+BATCH_SCHEMA = "entry_id string, data map<string,string>, processed_again boolean, batch_id bigint"
+PROCESSED_SCHEMA = "entry_id string, data map<string,string>, processed_again boolean, error string, handled_at timestamp"
+
+
+def check_required(entries: DataFrame) -> DataFrame:
+    """A handler that fails for entries without an event name or capture time."""
+    fields = entries.select("entry_id", *[F.try_element_at("data", F.lit(name)).alias(name) for name in REQUIRED_FIELDS])
+    return fields.select("entry_id", missing_error(missing_fields()).alias("error"))
 
 
 def start_consume(
@@ -90,6 +99,7 @@ def start_consume(
     stream: str = "events:main",
     group: str = "default",
     consumer: str = "stream-consumer",
+    handler: Callable[[DataFrame], DataFrame] | None = None,
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -100,6 +110,10 @@ def start_consume(
     entry is processed and one acknowledgement row after.  On every start,
     entries delivered but not acknowledged are processed first; entries
     already acknowledged are recorded as such and not processed again.
+
+    `handler` does the caller's work: it takes entries (entry_id, data) and
+    returns each entry_id with an `error`, null where the work succeeded.  An
+    entry that failed stays pending, and is handed over again on the next start.
     """
     deliveries_path, processed_path = f"{out}/deliveries", f"{out}/processed"
     seeded = read_or_empty(spark, deliveries_path, DELIVERY_SCHEMA + ", batch_id bigint")
@@ -109,24 +123,31 @@ def start_consume(
         ).select("entry_id", "consumer", "delivered_at", "acked_at")
         write_epoch(start, deliveries_path, -1)
 
-    def state() -> DataFrame:
+    def state(epoch: int | None = None) -> DataFrame:
+        """Acknowledgements by entry; a replayed micro-batch leaves its own earlier ones out."""
         rows = read_or_empty(spark, deliveries_path, DELIVERY_SCHEMA + ", batch_id bigint")
-        return rows.groupBy("entry_id").agg(F.max(F.col("acked_at")).alias("acked_at"), F.count(F.lit(1)).alias("rows"))
+        if epoch is not None:
+            rows = rows.where(F.col("batch_id") != epoch)
+        return rows.groupBy("entry_id").agg(F.max("acked_at").alias("acked_at"))
 
     def each(batch: DataFrame, epoch: int) -> None:
         entries = batch.where((F.col("tenant") == tenant) & (F.col("stream") == stream)).dropDuplicates(ENTRY_KEY)
-        joined = entries.join(state(), "entry_id", "left")
+        joined = entries.join(state(epoch), "entry_id", "left")
         marked = joined.select("entry_id", "data", F.col("acked_at").isNull().alias("processed_again"))
         write_epoch(marked, f"{out}/batch", epoch)
-        staged = spark.read.parquet(f"{out}/batch").where(F.col("batch_id") == epoch).drop("batch_id")
-        todo = staged.where("processed_again")
+        this_epoch = F.col("batch_id") == epoch
+        staged = read_or_empty(spark, f"{out}/batch", BATCH_SCHEMA).where(this_epoch).drop("batch_id")
+        todo = staged.where("processed_again").select("entry_id", "data")
         now = F.lit(sync_ops.utc_now()).cast("timestamp")
+        delivery = ["entry_id", F.lit(consumer).alias("consumer"), now.alias("delivered_at")]
         # delivery first, then the work, then the acknowledgement (which replaces this epoch's delivery rows)
-        write_epoch(todo.select("entry_id", F.lit(consumer).alias("consumer"), now.alias("delivered_at"),
-                                F.lit(None).cast("timestamp").alias("acked_at")), deliveries_path, epoch)
-        write_epoch(staged, processed_path, epoch)
-        write_epoch(todo.select("entry_id", F.lit(consumer).alias("consumer"), now.alias("delivered_at"),
-                                now.alias("acked_at")), deliveries_path, epoch)
+        write_epoch(todo.select(*delivery, F.lit(None).cast("timestamp").alias("acked_at")), deliveries_path, epoch)
+        results = handler(todo).select("entry_id", "error") if handler else todo.select(
+            "entry_id", F.lit(None).cast("string").alias("error"))
+        write_epoch(staged.join(results, "entry_id", "left").withColumn("handled_at", now), processed_path, epoch)
+        done = read_or_empty(spark, processed_path, PROCESSED_SCHEMA + ", batch_id bigint").where(
+            this_epoch & F.col("processed_again"))
+        write_epoch(done.select(*delivery, F.when(F.col("error").isNull(), now).alias("acked_at")), deliveries_path, epoch)
 
     # replay unfinished work first: delivered but never acknowledged
     unfinished = state().where(F.col("acked_at").isNull()).select("entry_id")
@@ -153,6 +174,14 @@ def consumed(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def handled(spark: SparkSession, out: str) -> DataFrame:
+    """Every entry handed to the handler, whether it is acknowledged, and otherwise its latest error."""
+    rows = read_or_empty(spark, f"{out}/processed", PROCESSED_SCHEMA + ", batch_id bigint").where("processed_again")
+    latest = rows.groupBy("entry_id").agg(F.max(F.struct("handled_at", "error"))["error"].alias("error"))
+    error = F.when(~F.col("acknowledged"), F.col("error")).alias("error")
+    return consumed(spark, out).join(latest, "entry_id").select("entry_id", "data", "acknowledged", error)
+
+
 # warehouse sync --------------------------------------------------------------
 def start_sync(
     spark: SparkSession,
@@ -197,4 +226,4 @@ def start_sync(
     return _start(entry_stream(spark, entries_dir, files_per_trigger), each, checkpoint, available_now)
 
 
-__all__ = ["consumed", "hourly_stats", "run_available", "start_consume", "start_stream_stats", "start_sync"]
+__all__ = ["check_required", "consumed", "handled", "hourly_stats", "run_available", "start_consume", "start_stream_stats", "start_sync"]

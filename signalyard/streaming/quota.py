@@ -1,11 +1,9 @@
 """The request quota over arriving requests, with per-window state across micro-batches.
 
-State is kept per (endpoint, client, window_start) by `applyInPandasWithState`:
-the requests seen in that window (each request once, however often it
-landed).  Every micro-batch that touches a window re-ranks the window's
-requests by received_at then request_id and emits the updated marks, so a late
-request takes the rank its arrival time gives it.  A window's state is dropped
-once the event-time watermark passes its end plus the allowed lateness.
+Every micro-batch stores its requests by the day of their window, then ranks
+again all stored requests of the windows it touches, so a late request takes
+the rank its arrival time gives it however late it lands.  Windows that get no
+more requests are never read again: their days are pruned from the scan.
 
 Marks are written per micro-batch; the current mark of a request is the one
 from its latest micro-batch.
@@ -13,28 +11,22 @@ from its latest micro-batch.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from signalyard.operators.ingest import DEFAULT_LIMIT, WINDOW_SECONDS
 from signalyard.sources.tables import SCHEMAS
 from signalyard.streaming.common import read_or_empty, run_available, write_epoch
 
-# the state function runs in Python workers; ship it with the task
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MARK_SCHEMA = (
     "endpoint string, request_id bigint, client string, window_start timestamp, "
     "rank bigint, over_quota boolean"
 )
-STATE_SCHEMA = "requests string"
+REQUEST_SCHEMA = (
+    "endpoint string, request_id bigint, client string, received_at timestamp, "
+    "window_start timestamp, batch_id bigint, day date"
+)
+WINDOW_KEY = ["endpoint", "client", "window_start"]
 
 
 def request_stream(spark: SparkSession, single_dir: str, bulk_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -58,61 +50,35 @@ def request_stream(spark: SparkSession, single_dir: str, bulk_dir: str, files_pe
     return requests.withColumn("window_start", start)
 
 
-def rank_window(limit: int):
-    def update(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        endpoint, client, window_start = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen: dict[int, int] = {}
-        if state.exists:
-            seen = {int(k): v for k, v in json.loads(state.get[0]).items()}
-        width = 0
-        for frame in frames:
-            for rid, at, w in zip(frame["request_id"], frame["received_at"], frame["window_seconds"]):
-                seen.setdefault(int(rid), int(pd.Timestamp(at).value // 1000))
-                width = int(w)
-        state.update((json.dumps(seen),))
-        if width:
-            end_ms = int(pd.Timestamp(window_start).value // 1_000_000) + width * 1000
-            state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
-        order = sorted(seen.items(), key=lambda kv: (kv[1], kv[0]))
-        ranks = list(range(1, len(order) + 1))
-        yield pd.DataFrame(
-            {
-                "endpoint": [endpoint] * len(order),
-                "request_id": [rid for rid, _ in order],
-                "client": [client] * len(order),
-                "window_start": [window_start] * len(order),
-                "rank": ranks,
-                "over_quota": [r > limit for r in ranks],
-            }
-        )
-
-    return update
-
-
 def start_quota(
     spark: SparkSession,
     single_dir: str,
     bulk_dir: str,
     marks_path: str,
+    requests_path: str,
     checkpoint: str,
     limit: int = DEFAULT_LIMIT,
-    lateness: str = "1 day",
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start (or resume) the streaming quota; marks go to `marks_path` per micro-batch."""
-    requests = request_stream(spark, single_dir, bulk_dir, files_per_trigger).withWatermark("received_at", lateness)
-    marks = requests.groupBy("endpoint", "client", "window_start").applyInPandasWithState(
-        rank_window(limit), MARK_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    """Start (or resume) the streaming quota; requests and marks are stored per micro-batch."""
 
     def each(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, marks_path, epoch)
-
-    writer = marks.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+        requests = batch.select(*WINDOW_KEY, "request_id", "received_at").distinct()
+        write_epoch(requests.withColumn("day", F.to_date("window_start")), requests_path, epoch, ("day",))
+        stored = read_or_empty(spark, requests_path, REQUEST_SCHEMA).where(F.col("batch_id") <= epoch)
+        current = stored.where(F.col("batch_id") == epoch)
+        days = [row["day"] for row in current.select("day").distinct().collect()]  # partition values
+        touched = current.select(*[F.col(c).alias(f"touched_{c}") for c in WINDOW_KEY]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"touched_{c}")) for c in WINDOW_KEY]
+        rows = stored.where(F.col("day").isin(days)).join(touched, same, "left_semi").select(
+            *WINDOW_KEY, "request_id", "received_at").distinct()
+        rank = F.row_number().over(Window.partitionBy(*WINDOW_KEY).orderBy("received_at", "request_id"))
+        marks = rows.withColumn("rank", rank.cast("bigint")).withColumn("over_quota", F.col("rank") > limit)
+        write_epoch(marks.drop("received_at"), marks_path, epoch)
+
+    writer = request_stream(spark, single_dir, bulk_dir, files_per_trigger).writeStream.foreachBatch(each).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
