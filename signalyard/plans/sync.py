@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.ids import entry_id, id_after, parse_id
+from signalyard.functions.ids import entry_id, id_after, id_ms, id_seq, parse_id
 from signalyard.operators import sync as sync_ops
 from signalyard.operators.eventlog import event_view, stream_of
 from signalyard.plans.common import (
@@ -48,16 +48,18 @@ def sync_events(spark: SparkSession, folder: str, target_path: str | None = None
     result = sync_ops.sync_events(
         spark, source_events(spark, folder), target, runs, EVENT_CONFIG, checkpoint, bool(cfg["enabled"])
     )
-    return added_rows(spark, folder, target, result)
+    return added_rows(spark, folder, target, result, checkpoint)
 
 
-def added_rows(spark: SparkSession, folder: str, target: str, result: sync_ops.SyncResult) -> DataFrame:
-    """Rows the load appended: target rows whose key is not in the original warehouse."""
+def added_rows(spark: SparkSession, folder: str, target: str, result: sync_ops.SyncResult,
+               checkpoint: str | None = None) -> DataFrame:
+    """Rows the load appended: target rows after its checkpoint whose key is not in the original warehouse."""
     after = spark.read.parquet(target)
     if result.inserted == 0:
         return after.limit(0).select(*WAREHOUSE_COLUMNS)
     before = table(spark, folder, "warehouse_events").select(*EVENT_KEYS)
-    return after.join(before, EVENT_KEYS, "left_anti").select(*WAREHOUSE_COLUMNS)
+    read = after.where(id_after(id_ms("name"), id_seq("name"), parse_id(checkpoint)))
+    return read.join(before, EVENT_KEYS, "left_anti").select(*WAREHOUSE_COLUMNS)
 
 
 def sync_table(spark: SparkSession, folder: str, target_path: str | None = None, runs_path: str | None = None) -> DataFrame:

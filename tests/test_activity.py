@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import analytics, ingest, monitor
 from signalyard.operators.eventlog import distinct_entries
+from signalyard.plans.common import COLLECTOR_TENANT, EVENTS_STREAM
+from signalyard.plans.sync import sync_events
+from signalyard.sources.tables import SCHEMAS
 from signalyard.streaming import logs, quota
 from signalyard.streaming.common import run_available
 
@@ -98,3 +101,15 @@ def test_handler_and_replay(spark, scratch):
     for name in ("0", ".0.crc"):  # as if the run had stopped before its last commit
         os.remove(f"{scratch}/checkpoint/commits/{name}")
     assert run() == first
+
+
+def test_each_sync_returns_its_own_rows(spark, scratch):
+    for name in ("warehouse_events", "sync_configs"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    got = []
+    for ids in (["1-0", "2-0"], [], ["2-10"]):
+        rows = [(COLLECTOR_TENANT, EVENTS_STREAM, i, {"event_name": "e"}) for i in ids]
+        spark.createDataFrame(rows, ENTRY).write.mode("append").parquet(f"{scratch}/stream_entries.parquet")
+        added = sync_events(spark, scratch, f"{scratch}/target", f"{scratch}/runs")
+        got.append(sorted(r["name"] for r in added.collect()))
+    assert got == [["1-0", "2-0"], [], ["2-10"]]
