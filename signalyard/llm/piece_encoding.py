@@ -24,6 +24,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +50,11 @@ class Encoder(dict):
         self.byte_ids = vocabulary.byte_ids
         self.unknown = min(vocabulary.scores) - 10.0
         chars = {c for p in vocabulary.pieces for c in p}
+        self.spelled = {p for p in self.known if len(p) == 1}
+        self.matcher = ahocorasick.Automaton()
+        for piece, (score, i) in self.known.items():
+            self.matcher.add_word(piece, (len(piece) - 1, score, i))
+        self.matcher.make_automaton()
         apart = "".join(re.escape(c) for c in "\n\t\r" if c not in chars)
         self.words = re.compile(f" [^ {apart}]*|[^ {apart}]+" + (f"|[{apart}]" if apart else "")).findall
 
@@ -77,7 +83,7 @@ class Encoder(dict):
                 piece = starts.get(text[at:end], False)
         return score, back
 
-    def path(self, text: str, start: int, stop: int, end: int) -> tuple[float, list[int]]:
+    def path(self, text: str, start: int, stop: int, end: int) -> tuple[float, tuple[int, ...]]:
         """Score and ids of the best pieces from `start` to `end`, all beginning before `stop`."""
         score, back = self.search(text, start, stop)
         ids: list[int] = []
@@ -87,10 +93,25 @@ class Encoder(dict):
             piece = self.known.get(text[begin:at])
             ids.extend([piece[1]] if piece else [self.byte_ids[b] for b in reversed(text[begin:at].encode())])
             at = begin
-        return score[end], ids[::-1]
-
-    def __missing__(self, word: str) -> tuple[float, list[int]]:
-        found = self.path(word, 0, len(word), len(word))
+        return score[end], tuple(ids[::-1])
+
+    def spell(self, word: str) -> tuple[float, tuple[int, ...]]:
+        """As `path` over a whole word, each of whose characters is a piece: one pass over all pieces found in it."""
+        score, back = [NEVER] * len(word), [(0, 0)] * len(word)
+        score.append(0.0)  # also the place before the first character, -1
+        for end, (before, value, i) in self.matcher.iter(word):
+            begin = end - before - 1
+            total = score[begin] + value
+            if total > score[end]:
+                score[end], back[end] = total, (begin, i)
+        ids, at = [], len(word) - 1
+        while at >= 0:
+            at, i = back[at]
+            ids.append(i)
+        return score[len(word) - 1], tuple(ids[::-1])
+
+    def __missing__(self, word: str) -> tuple[float, tuple[int, ...]]:
+        found = self.spell(word) if self.spelled.issuperset(word) else self.path(word, 0, len(word), len(word))
         if len(self) < REMEMBERED_WORDS and len(word) < 64:
             self[word] = found
         return found
@@ -123,11 +144,12 @@ class Encoder(dict):
         """Ids of a chunk's own pieces, once the places where pieces cross its ends are known."""
         first, last = text.find(" ", enter, size), text.rfind(" ", enter, size)
         if first < 0:
-            return self.path(text, enter, size, size + leave)[1]
-        ids = self.path(text, enter, first, first)[1]
+            return list(self.path(text, enter, size, size + leave)[1])
+        ids = list(self.path(text, enter, first, first)[1])
         for word in self.words(text[first:last]):
             ids += self[word][1]
-        return ids + self.path(text, last, size, size + leave)[1]
+        ids += self.path(text, last, size, size + leave)[1]
+        return ids
 
 
 def crossings(matrices: list[np.ndarray]) -> list[int]:
