@@ -85,6 +85,13 @@ def json_string(variant, path: str):
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def json_value(text: str):
+    """A text that is one whole JSON value, as a variant; null for any other (text after the value included)."""
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"end"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def last_seen(events: DataFrame) -> DataFrame:
     """Latest heartbeat per site and app, with the version it reported."""
     beats = events.where(
@@ -98,7 +105,7 @@ def last_seen(events: DataFrame) -> DataFrame:
         )
     )
     grouped = beats.groupBy("site", "app").agg(latest.alias("last"), F.count(F.lit(1)).alias("heartbeats"))
-    props = F.try_parse_json(F.col("last.properties"))
+    props = json_value("last.properties")
     return grouped.select(
         "site", "app", F.col("last.captured_at").alias("last_seen"),
         json_string(props, "$.app_version").alias("app_version"), "heartbeats",
@@ -114,7 +121,7 @@ def version_spread(seen: DataFrame) -> DataFrame:
 def active_snapshot(events: DataFrame) -> DataFrame:
     """'app.active' events with their typed properties (null for a missing key or wrong type)."""
     rows = events.where(F.col("event_name") == ACTIVE)
-    props = F.try_parse_json("properties")
+    props = json_value("properties")
     obj = F.try_variant_get(props, "$", "map<string,variant>").isNotNull()
 
     def json_int(key: str):
@@ -133,7 +140,7 @@ def active_snapshot(events: DataFrame) -> DataFrame:
 
 def property_keys(events: DataFrame) -> DataFrame:
     """Top-level property keys per event name, over events whose properties are a strict JSON object."""
-    keys = F.map_keys(F.try_variant_get(F.try_parse_json("properties"), "$", "map<string,variant>"))
+    keys = F.map_keys(F.try_variant_get(json_value("properties"), "$", "map<string,variant>"))
     objects = events.select("event_name", keys.alias("keys")).where("keys IS NOT NULL")
     totals = objects.groupBy("event_name").agg(F.count(F.lit(1)).alias("of_events"))
     per_key = objects.select("event_name", F.explode(F.array_distinct("keys")).alias("prop_key")).groupBy(
@@ -215,3 +222,26 @@ def feature_adoption(events: DataFrame) -> DataFrame:
     everyone = F.max(F.when(F.col("feature").isNull(), F.col("sites"))).over(Window.partitionBy("week", "app"))
     return sites.withColumn("active_sites", everyone).where("feature IS NOT NULL").select(
         "week", "app", "feature", "sites", "active_sites", (F.col("sites") / F.col("active_sites")).alias("adoption"))
+
+
+def version_history(events: DataFrame) -> DataFrame:
+    """Spans in which a site's heartbeats of an app kept reporting one version, numbered from 1.
+
+    Spans are found within each day and then joined across days, so a busy
+    site's heartbeats are spread over its days.
+    """
+    order = ["captured_at", "received_at", "single", "request_id", "pos"]
+    beats = events.where((F.col("event_name") == HEARTBEAT) & F.col("site").isNotNull() & F.col("app").isNotNull()).select(
+        "site", "app", "captured_at", "received_at", (F.col("endpoint") == "single").alias("single"), "request_id", "pos",
+        F.to_date("captured_at").alias("day"), json_string(json_value("properties"), "$.app_version").alias("app_version"))
+
+    def numbered(rows: DataFrame, keys: list[str], by: list[str], name: str) -> DataFrame:
+        along = Window.partitionBy(*keys).orderBy(*by)
+        changed = ~F.col("app_version").eqNullSafe(F.lag("app_version").over(along))
+        return rows.withColumn("changed", changed.cast("int")).withColumn(name, F.sum("changed").over(along).cast("int"))
+
+    daily = numbered(beats.where("app_version IS NOT NULL"), ["site", "app", "day"], order, "part").groupBy(
+        "site", "app", "day", "part", "app_version").agg(
+        F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"), F.count(F.lit(1)).alias("heartbeats"))
+    return numbered(daily, ["site", "app"], ["day", "part"], "span").groupBy("site", "app", "span", "app_version").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("heartbeats").alias("heartbeats"))

@@ -44,6 +44,28 @@ def id_bucket(ms: str = "id_ms") -> Column:
     return F.floor(F.col(ms) / F.lit(60_000)).cast("bigint")
 
 
+def carried(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: str, name: str,
+            backwards: bool = False) -> DataFrame:
+    """Add `name`: the last `value` that is not null among the rows before each one, in `order` within `keys`.
+
+    Values must grow along the order.  With `backwards` the first column of the
+    order and `bucket` run down, which gives the next value after each row.
+    """
+    pick, along = (F.min, F.desc) if backwards else (F.max, F.asc)
+    before = (Window.unboundedPreceding, -1)
+    keyed = df.withColumn("_bucket", bucket)
+    near = Window.partitionBy(*keys, "_bucket").orderBy(along(order[0]), *order[1:]).rowsBetween(*before)
+    far = Window.partitionBy(*keys).orderBy(along("_bucket")).rowsBetween(*before)
+    buckets = keyed.groupBy(*keys, "_bucket").agg(pick(value).alias("_best"))
+    buckets = buckets.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_bucket").alias("_at"),
+                             pick("_best").over(far).alias("_far"))
+    same = F.col("_bucket").eqNullSafe(F.col("_at"))
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    found = keyed.withColumn("_near", pick(value).over(near)).join(buckets, same)
+    return found.select(*df.columns, F.coalesce("_near", "_far").alias(name))
+
+
 def newest_per_stream(entries: DataFrame, n: int, keys: tuple[str, ...] = ("tenant", "stream")) -> DataFrame:
     """The n greatest-id entries of each stream, with `recency` 1 for the newest.
 

@@ -160,6 +160,13 @@ class RunLog:
         full = [{f.name: r.get(f.name) for f in RUN_SCHEMA.fields} for r in rows]
         self.spark.createDataFrame(full, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
+    def skip(self, config: str, checkpoint: str | None) -> SyncResult:
+        """Record a run that had nothing to read."""
+        now = utc_now()
+        self.record([{"run_id": self.next_run_id(), "config": config, "status": "Skipped", "batch_id": 0, "batch_count": 0,
+                      "inserted": 0, "skipped": 0, "started_at": now, "ended_at": now}])
+        return SyncResult("Skipped", 0, 0, 0, checkpoint, None)
+
     def last_checkpoint(self, config: str) -> str | None:
         """The checkpoint of the latest batch of `config` that stored one."""
         done = self.read().where((F.col("config") == config) & F.col("checkpoint").isNotNull())
@@ -242,10 +249,9 @@ def sync_table(
     """Load table rows after a (cursor, key) checkpoint into the target; safe on rerun."""
     started = utc_now()
     run_id = runs.next_run_id()
-    pos = parse_table_checkpoint(checkpoint)
-    batch = source.where(after_table_position(cursor, key, pos))
     base = {"run_id": run_id, "config": config, "batch_id": 0, "started_at": started, "batch_size": batch_size}
     try:
+        batch = source.where(after_table_position(cursor, key, parse_table_checkpoint(checkpoint)))
         if not enabled or batch.isEmpty():
             runs.record([{**base, "status": "Skipped", "batch_count": 0, "inserted": 0, "skipped": 0, "ended_at": utc_now()}])
             return SyncResult("Skipped", 0, 0, 0, checkpoint, None)

@@ -13,6 +13,7 @@ COLLECTOR_TENANT = "collector-a.example"
 EVENTS_STREAM = "events:main"
 EVENT_CONFIG = "Collector Event"
 TABLE_CONFIG = "Site Record"
+SOURCE_TABLES = {"Site Record": "site_records", "Usage Report": "usage_reports", "Error Snapshot": "error_snapshots"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -54,6 +54,11 @@ def app_version_spread(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.version_spread(site_last_seen(spark, folder))
 
 
+def app_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which version of each app a site ran, and when."""
+    return analytics.version_history(accepted(spark, folder))
+
+
 def active_app_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Typed view of 'app.active' events."""
     return analytics.active_snapshot(accepted(spark, folder))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.ids import entry_id, id_after, id_ms, id_seq, parse_id
+from signalyard.operators import repair
+from signalyard.operators import runs as run_reports
 from signalyard.operators import sync as sync_ops
 from signalyard.operators.eventlog import event_view, stream_of
 from signalyard.plans.common import (
     COLLECTOR_TENANT,
     EVENT_CONFIG,
     EVENTS_STREAM,
+    SOURCE_TABLES,
     TABLE_CONFIG,
     log_entries,
     sync_config,
@@ -24,6 +29,7 @@ WAREHOUSE_COLUMNS = [
     "received_at", "creation", "modified", "tenant", "stream",
 ]
 EVENT_KEYS = ["tenant", "stream", "name"]
+DAILY_TICKS = tuple(dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (22, 26, 30))
 
 
 def source_events(spark: SparkSession, folder: str, tenant: str = COLLECTOR_TENANT, stream: str = EVENTS_STREAM) -> DataFrame:
@@ -68,7 +74,8 @@ def sync_table(spark: SparkSession, folder: str, target_path: str | None = None,
     target = target_path or new_work_folder(spark, "site-records")
     runs = sync_ops.RunLog(spark, runs_path or new_work_folder(spark, "sync-runs"))
     checkpoint = runs.last_checkpoint(TABLE_CONFIG) or cfg["checkpoint"]
-    sync_ops.sync_table(spark, table(spark, folder, "site_records"), target, runs, TABLE_CONFIG, checkpoint)
+    sync_ops.sync_table(spark, table(spark, folder, "site_records"), target, runs, TABLE_CONFIG, checkpoint,
+                        cfg.get("creation_key") or "creation", cfg.get("primary_key") or "name")
     return spark.read.parquet(target)
 
 
@@ -166,3 +173,67 @@ def anti_join_new_rows(spark: SparkSession, folder: str) -> DataFrame:
 def row_size_profile(spark: SparkSession, folder: str, sample_size: int = 10) -> DataFrame:
     """Bytes per row of site_records from its first rows, and rows per 256 MiB page."""
     return sync_ops.row_size_profile(table(spark, folder, "site_records"), "site_records", ["creation", "name"], sample_size)
+
+
+def sync_all_configs(spark: SparkSession, folder: str, ticks: tuple[dt.datetime, ...] = DAILY_TICKS,
+                     targets: str | None = None, runs_path: str | None = None) -> DataFrame:
+    """Every configured sync at each tick, with its own cursor, key and stored checkpoint; one row per tick and config.
+
+    A tick sees the source rows timed before it.  A config that fails is
+    recorded as Failed and keeps its checkpoint, and the others go on.
+    """
+    configs = table(spark, folder, "sync_configs").distinct().orderBy("config_name").collect()  # a handful of settings
+    targets = targets or new_work_folder(spark, "warehouses")
+    runs = sync_ops.RunLog(spark, runs_path or new_work_folder(spark, "sync-runs"))
+    if not sync_ops.path_exists(spark, f"{targets}/events"):
+        seeded_warehouse(spark, folder, f"{targets}/events")
+    done = []
+    for tick in ticks:
+        for cfg in configs:
+            name, source, enabled = cfg["config_name"], cfg["source"], bool(cfg["enabled"])
+            checkpoint = runs.last_checkpoint(name) or cfg["checkpoint"]
+            try:
+                if source == EVENT_CONFIG:
+                    seen = source_events(spark, folder).where(F.col("id_ms") < int(tick.timestamp() * 1000))
+                    result = sync_ops.sync_events(spark, seen, f"{targets}/events", runs, name, checkpoint, enabled)
+                elif source in SOURCE_TABLES:
+                    seen = table(spark, folder, SOURCE_TABLES[source]).where(F.col(cfg["creation_key"]) < F.lit(tick))
+                    result = sync_ops.sync_table(spark, seen, f"{targets}/{SOURCE_TABLES[source]}", runs, name, checkpoint,
+                                                 cfg["creation_key"], cfg["primary_key"], enabled)
+                else:
+                    result = runs.skip(name, checkpoint)
+            except Exception:  # recorded by the sync itself
+                result = sync_ops.SyncResult("Failed", 0, 0, 0, checkpoint, None)
+            done.append((tick, name, result.status, result.read, result.inserted, result.skipped, result.checkpoint))
+    return spark.createDataFrame(done, "tick timestamp, config_name string, status string, read bigint, inserted bigint, "
+                                       "skipped bigint, checkpoint string")
+
+
+def sync_lag_by_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sync run, the age of the oldest source row that was not yet in the warehouse."""
+    log = stream_of(table(spark, folder, "stream_entries"), COLLECTOR_TENANT, EVENTS_STREAM)
+    positions = []
+    for cfg in table(spark, folder, "sync_configs").distinct().collect():  # a handful of settings
+        if cfg["source"] == EVENT_CONFIG:
+            rows, micros, seq = log, id_ms("entry_id") * 1000, id_seq("entry_id")
+        elif cfg["source"] in SOURCE_TABLES:
+            rows = table(spark, folder, SOURCE_TABLES[cfg["source"]])
+            micros, seq = F.unix_micros(cfg["creation_key"]), F.lit(0).cast("bigint")
+        else:
+            continue
+        positions.append(rows.select(F.lit(cfg["config_name"]).alias("config"), micros.alias("micros"), seq.alias("seq")))
+    found = spark.createDataFrame([], "config string, micros bigint, seq bigint")
+    for rows in positions:
+        found = found.unionByName(rows)
+    return run_reports.lag_by_config(table(spark, folder, "sync_runs"), found.where("micros IS NOT NULL"))
+
+
+def warehouse_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the repaired event table and its report to a new folder, beside the given table; returns the table."""
+    target = target or new_work_folder(spark, "warehouse-repair")
+    before = table(spark, folder, "warehouse_events")
+    events = event_view(log_entries(spark, folder), keep=("tenant", "stream", "id_ms", "id_seq"))
+    repair.repaired(before, events).write.parquet(f"{target}/events")
+    after = spark.read.schema(before.schema).parquet(f"{target}/events")
+    repair.repair_report(before, after).write.parquet(f"{target}/report")
+    return after

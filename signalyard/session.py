@@ -29,9 +29,10 @@ def build_session(master: str | None = None, app_name: str = "signalyard", **con
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All times in the data model are UTC instants; day and hour cuts assume a UTC session."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Settings that results depend on: day and hour cuts in UTC, and the last of a JSON object's repeated keys counts."""
+    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -50,6 +50,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("name", S), ("creation", TS), ("modified", TS), ("owner", S), ("site", S), ("plan", S),
         ("seats", L), ("amount", T.DoubleType()), ("docstatus", L), ("notes", S),
     ),
+    "usage_reports": _schema(
+        ("name", L), ("creation", TS), ("modified", TS), ("site", S), ("app", S), ("active_users", L), ("requests", L),
+    ),
+    "error_snapshots": _schema(
+        ("name", L), ("creation", TS), ("modified", TS), ("site", S), ("error", S), ("traceback", S), ("seen", B),
+    ),
     "log_files": _schema(("path", S), ("modified_at", TS), ("length", L), ("content", T.BinaryType())),
 }
 
