@@ -1,8 +1,8 @@
-"""Secret scans: credential-like spans, told apart by how many owners hold the same one.
+"""Secret scans: credential-like spans, told apart by how many repositories and owners hold the same one.
 
 Spans are found with built-in regular expressions.  The hashes of all spans
-are then counted over the whole corpus: a value that several owners hold is a
-copied example, one that a single owner holds looks live.  A further kind of
+are then counted over the whole corpus: a value that several owners hold, or
+many repositories of one owner, is a copied example; any other looks live.  A further kind of
 span, long tokens that mix digits with letters of both cases, is reported only
 when it looks live.
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from signalyard.llm.staging import staged
 
 MAX_LIVE_OWNERS = 1
+MAX_LIVE_REPOSITORIES = 5
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, the group whose length counts, and its least length.
 KINDS = (
@@ -66,17 +67,19 @@ def _listed(spans: Column) -> Column:
 
 
 def scan(df: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source",
-         max_live_owners: int = MAX_LIVE_OWNERS) -> DataFrame:
-    """`key`, the number of spans of each kind, `base_spans` (without `mixed`), `spans`, and `live_spans`."""
+         max_live_owners: int = MAX_LIVE_OWNERS, max_live_repositories: int = MAX_LIVE_REPOSITORIES) -> DataFrame:
+    """Each `key` is a repository, held by an `owner`.  Columns: `key`, the number of spans of each kind, `base_spans` (without `mixed`), `spans`, and `live_spans`."""
     body = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{owner}`").cast("string").alias("owner"),
                      F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     found = body.select(F.monotonically_increasing_id().alias("id"), "key", "owner", F.concat(*[
         _spans(F.col("text"), kind, i, *rest) for i, (kind, *rest) in enumerate(KINDS)]).alias("spans"))
     rows = staged(found, "spans")
-    held = rows.select("id", "owner", F.explode("spans").alias("span"))
-    owners = held.select(F.col("span.hash").alias("hash"), "owner").distinct().groupBy("hash").agg(
-        F.count(F.lit(1)).alias("owners"))
-    live = held.withColumn("hash", F.col("span.hash")).join(owners.where(F.col("owners") <= max_live_owners), "hash")
+    held = rows.select("id", "key", "owner", F.explode("spans").alias("span")).withColumn("hash", F.col("span.hash"))
+    per_owner = held.select("hash", "owner", "key").distinct().groupBy("hash", "owner").agg(
+        F.count(F.lit(1)).alias("repositories"))
+    spread = per_owner.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+    live = held.join(spread.where((F.col("owners") <= max_live_owners)
+                                  & (F.col("repositories") <= max_live_repositories)), "hash")
     per_row = live.groupBy("id").agg(F.collect_list("span").alias("live"))
     base = F.filter("spans", lambda s: s["kind"] != "mixed")
     kept = F.coalesce("live", F.array_except("spans", "spans"))
