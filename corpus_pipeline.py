@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm import decontamination, line_dedup, piece_encoding, quality_rules, simhash
-from signalyard.llm.staging import chosen, staged
+from signalyard.llm.staging import chosen, numbered, staged
 from signalyard.llm.vocabulary import load_vocabulary
 
 
@@ -28,10 +28,11 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near copies: the one with the smallest doc_id."""
+    rows = numbered(docs, "doc_id")
+    groups = simhash.near_duplicates(rows.select("number", "row.text"), key="number")
+    first = groups.where("number = component_id").select("number")
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

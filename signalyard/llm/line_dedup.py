@@ -6,12 +6,14 @@ compared word by word, and the later one goes.  Two lines that differ in one
 word agree in their first or their second half, so only lines that share such
 a half with another give variants.
 
-Order is that of the integer key, then of the lines in the text.  Short lines
+Order is that of the integer key, then of the lines in the text.  Every row has
+its own stored number, so rows that share a key are told apart.  Short lines
 (under `MIN_WORDS` words) are only compared exactly, and blank lines stay.
 
 Defined results: a null text has no lines and stays null; rows with a null key
-come last; rows that repeat a key and text keep the same lines; a document
-whose lines all went has an empty text; an empty table gives an empty table.
+come last; of rows that repeat a key and text only one keeps its lines; a
+document whose lines all went has an empty text; an empty table gives an empty
+table.
 """
 
 from __future__ import annotations
@@ -24,11 +26,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.staging import staged
+from signalyard.llm.staging import numbered, staged
 
 MIN_WORDS = 8
 LINES_PER_TEXT = 1 << 32
-LAST = (1 << 63) - 1
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -79,16 +80,21 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(near, pa.bool_()))], names=["place"])
 
 
+def _row_of(place: Column) -> Column:
+    """Number of the row that a line's place lies in."""
+    return F.floor(place / F.lit(LINES_PER_TEXT)).cast("bigint")
+
+
 def _near_repeats(first: DataFrame, texts: DataFrame) -> DataFrame:
     """Places of the distinct lines that an earlier one equals but for a word."""
     halves = first.where(F.col("halves").isNotNull()).select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     wanted = halves.join(shared, "half").select("place").distinct()
-    by_text = wanted.join(first.select("place", "key", "hash"), "place").groupBy("key", "hash").agg(
+    by_text = wanted.groupBy(_row_of(F.col("place")).alias("number")).agg(
         F.collect_list(F.struct(F.pmod("place", F.lit(LINES_PER_TEXT)).cast("int").alias("at"), "place")).alias("lines"))
-    found = texts.join(staged(by_text, "lines"), ["key", "hash"]).select(F.explode(F.transform(
+    found = texts.join(staged(by_text, "lines"), "number").select(F.explode(F.transform(
         F.array(F.split("text", "\n")), lambda text: F.transform("lines", lambda x: F.struct(
-            x["place"].alias("place"), F.get(text, x["at"]).alias("line"))))[0]).alias("x")).select("x.place", "x.line").dropDuplicates(["place"])
+            x["place"].alias("place"), F.get(text, x["at"]).alias("line"))))[0]).alias("x")).select("x.place", "x.line")
     lines = staged(found, "line-texts")
     variants = staged(lines.mapInArrow(_variants, "place decimal(38,0), variant bigint, role tinyint"), "variants")
     earliest = variants.groupBy("variant").agg(
@@ -104,27 +110,23 @@ def _near_repeats(first: DataFrame, texts: DataFrame) -> DataFrame:
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows as struct `row`, with `text` (what stays of the text), n_lines and n_kept (lines with a word)."""
-    texts = df.select(F.coalesce(F.col(f"`{key}`").cast("bigint"), F.lit(LAST)).alias("key"),
-                      F.xxhash64(F.col(f"`{text}`")).alias("hash"), F.col(f"`{text}`").alias("text"))
-    lines = texts.select("key", "hash", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
-        F.trim("line") != "")
-    place = F.col("key").cast("decimal(38,0)") * F.lit(LINES_PER_TEXT).cast("decimal(11,0)") + F.col("at")
-    words = lines.select("hash", place.cast("decimal(38,0)").alias("place"), "line",
+    rows = numbered(df, key)
+    texts = rows.select("number", F.col(f"row.`{text}`").alias("text"))
+    lines = texts.select("number", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.trim("line") != "")
+    place = F.col("number").cast("decimal(38,0)") * F.lit(LINES_PER_TEXT).cast("decimal(11,0)") + F.col("at")
+    words = lines.select(place.cast("decimal(38,0)").alias("place"), "line",
                          F.filter(F.split("line", r"\s+"), lambda w: w != "").alias("words"))
     halves = F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words")))
-    keyed = words.select("hash", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
+    keyed = words.select("place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
                          *[F.get(halves, F.lit(i)).alias(f"half{i}") for i in range(4)])
-    distinct = keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.min_by("hash", "place").alias("hash"),
+    distinct = keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"),
                                              *[F.first(f"half{i}").alias(f"half{i}") for i in range(4)])
-    owner = F.floor(F.col("place") / F.lit(LINES_PER_TEXT)).cast("bigint")
-    first = staged(distinct.select("place", owner.alias("key"), "hash", F.when(
+    first = staged(distinct.select("place", F.when(
         F.col("half0").isNotNull(), F.array(*[f"half{i}" for i in range(4)])).alias("halves")), "first-lines")
-    kept = first.join(_near_repeats(first, texts), "place", "left_anti").groupBy("key", "hash").agg(
+    kept = first.join(_near_repeats(first, texts), "place", "left_anti").groupBy(
+        _row_of(F.col("place")).alias("number")).agg(
         F.collect_list(F.pmod("place", F.lit(LINES_PER_TEXT)).cast("int")).alias("kept"))
-    rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
-                     F.coalesce(F.col(f"`{key}`").cast("bigint"), F.lit(LAST)).alias("key"),
-                     F.xxhash64(F.col(f"`{text}`")).alias("hash"))
-    parts = rows.join(kept, ["key", "hash"], "left").withColumn("lines", F.split(F.col(f"row.`{text}`"), "\n"))
+    parts = rows.join(kept, "number", "left").withColumn("lines", F.split(F.col(f"row.`{text}`"), "\n"))
     blank = F.filter(F.transform("lines", lambda line, i: F.when(F.trim(line) == "", i)), lambda i: i.isNotNull())
     places = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
     n_lines = F.size("lines") - F.size(blank)

@@ -19,6 +19,19 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, key: str) -> DataFrame:
+    """The rows as struct `row`, stored with a unique `number` each that follows the integer key; null keys come last.
+
+    Rows that share a key, or have none, stay apart by their numbers.
+    """
+    last = F.lit((1 << 63) - 1)
+    placed = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
+                       F.coalesce(df[f"`{key}`"].cast("bigint"), last).alias("key"),
+                       F.monotonically_increasing_id().alias("at"))
+    ordered = placed.repartitionByRange("key", "at").sortWithinPartitions("key", "at")
+    return staged(ordered.select(F.monotonically_increasing_id().alias("number"), "row"), "numbered")
+
+
 def packed(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
     """The whole row as one struct `row`, beside copies of (source, new name) columns.
 
