@@ -1,14 +1,15 @@
 """Language-model scoring with n-gram counts held in a log-frequency Bloom filter.
 
 Words and word pairs are counted over all training texts.  The model is a
-Bloom filter of a fixed size: an n-gram whose count has level q (the bits of
+Bloom filter: an n-gram whose count has level q (the bits of
 the count) is entered q times, as (n-gram, 1) to (n-gram, q), and read back by
 probing until an entry is missing.  A pair's probability mixes its count with
 that of its second word alone.
 
-The filter is broadcast, so its size is a parameter and does not follow the
-corpus.  If not all pairs fit at the wanted load, those of the lowest levels
-stay out, and such pairs are scored by their words.  `base_score` needs no
+The filter has room for every level of every n-gram counted, so it grows with
+the corpus.  Up to `BROADCAST_BLOCKS` it is broadcast.  A larger one stays in its
+blocks: the different n-grams of the texts are sent to the blocks they lie in,
+and their counts are joined back, with the same scores.  `base_score` needs no
 filter: it takes exact counts, from a bounded table of the most frequent words
 and, for all others, from a join.
 
@@ -36,10 +37,9 @@ from signalyard.llm.staging import staged
 FOLDS = 10
 FREQUENT_WORDS = 1 << 17
 BLOCK_BITS = 1 << 20
-BLOCKS = 192  # 24 MB
+BROADCAST_BLOCKS = 1024  # 128 MB
 PROBES = 4
 BITS_PER_ENTRY = 8
-MIN_PAIR_COUNT = 2
 BATCH_BYTES = 1 << 20
 PAIR_SHARE = 0.3  # weight of the pair's estimate against that of the word alone
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -98,11 +98,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["size", "gram", "n"])
 
 
-def _bits(grams: np.ndarray, level: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Block of each n-gram, and the bits of its entry at one level."""
+def _block(grams: np.ndarray, blocks: int) -> np.ndarray:
+    """Block of each n-gram in a filter of so many."""
+    return ((mix(grams) >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
+
+
+def _bits(grams: np.ndarray, level: int) -> list[np.ndarray]:
+    """The bits of each n-gram's entry at one level, within its block."""
     spread = mix(grams + np.full(1, level, np.uint64) * END)
-    return ((mix(grams) >> np.uint64(20)) % np.uint64(BLOCKS)).astype(np.int64), [
-        ((spread >> np.uint64(11 * i)) ^ (spread * ODD >> np.uint64(40))) % np.uint64(BLOCK_BITS) for i in range(PROBES)]
+    return [((spread >> np.uint64(11 * i)) ^ (spread * ODD >> np.uint64(40))) % np.uint64(BLOCK_BITS)
+            for i in range(PROBES)]
 
 
 def _fill(table: pa.Table) -> pa.Table:
@@ -110,25 +115,26 @@ def _fill(table: pa.Table) -> pa.Table:
     grams, levels = table.column("gram").to_numpy().view(np.uint64), table.column("level").to_numpy()
     block = np.zeros(BLOCK_BITS // 8, np.uint8)
     for level in range(1, int(levels.max()) + 1):
-        for bit in _bits(grams[levels >= level], level)[1]:
+        for bit in _bits(grams[levels >= level], level):
             np.bitwise_or.at(block, bit >> np.uint64(3), (1 << (bit & np.uint64(7))).astype(np.uint8))
     return pa.table({"block": table.column("block")[:1], "bits": pa.array([block.tobytes()], pa.binary())})
 
 
 class Filter:
-    def __init__(self, blocks: dict[int, bytes]):
-        self.bits = np.zeros((BLOCKS, BLOCK_BITS // 8), np.uint8)
+    """Some blocks of the filter, or all."""
+
+    def __init__(self, blocks: dict[int, bytes], n_blocks: int):
+        self.bits = np.zeros((n_blocks, BLOCK_BITS // 8), np.uint8)
         for i, data in blocks.items():
             self.bits[i] = np.frombuffer(data, np.uint8)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Approximate counts: the middle of the highest level whose entries are all there."""
-        level, left = np.zeros(len(grams)), np.arange(len(grams))
+        level, left, blocks = np.zeros(len(grams)), np.arange(len(grams)), _block(grams, len(self.bits))
         for q in range(1, 64):
-            block, bits = _bits(grams[left], q)
             there = np.ones(len(left), bool)
-            for bit in bits:
-                there &= (self.bits[block, (bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7))) & 1 == 1
+            for bit in _bits(grams[left], q):
+                there &= (self.bits[blocks[left], (bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7))) & 1 == 1
             left = left[there]
             if not len(left):
                 break
@@ -136,39 +142,67 @@ class Filter:
         return np.where(level > 0, 1.5 * 2.0 ** (level - 1) - 0.5, 0.0)
 
 
+def _placed(grams: DataFrame, n_blocks: int) -> DataFrame:
+    """The rows (gram, level) with the block that each lies in."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = _block(batch.column(0).to_numpy().view(np.uint64), n_blocks)
+            yield pa.RecordBatch.from_arrays([pa.array(block.astype(np.int32)), *batch.columns],
+                                             names=["block", "gram", "level"])
+
+    return grams.select("gram", "level").mapInArrow(place, "block int, gram bigint, level int")
+
+
 def _level(n):
     return F.floor(F.log2(n) + 1e-9).cast("int") + 1
 
 
-def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
-    """Exact word counts (gram, n), the filter's blocks, and the number of training tokens and distinct ones."""
-    grams = texts.mapInArrow(_count, "size tinyint, gram bigint, n bigint").groupBy("size", "gram").agg(
-        F.sum("n").alias("n"))
-    counts = staged(grams.where((F.col("size") == 1) | (F.col("n") >= MIN_PAIR_COUNT)), "gram-counts")
+def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, int, int, int]:
+    """Exact word counts (gram, n), the filter's blocks, their number, and the number of training tokens and distinct ones."""
+    counts = staged(texts.mapInArrow(_count, "size tinyint, gram bigint, n bigint").groupBy("size", "gram").agg(
+        F.sum("n").alias("n")), "gram-counts")
     words = counts.where("size = 1").select("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    sizes = {(s, q): n for s, q, n in counts.groupBy("size", _level(F.col("n"))).count().collect()}
-    room = BLOCKS * BLOCK_BITS // BITS_PER_ENTRY
-    lowest = {}
-    for size in (1, 2):  # words first, then as many levels of pairs as fit, from the top
-        lowest[size] = 65
-        for q in range(64, 0, -1):
-            room -= q * sizes.get((size, q), 0)
-            if room < 0:
-                break
-            lowest[size] = q
-        room = max(room, 0)
-    entered = counts.withColumn("level", _level(F.col("n"))).where(
-        F.col("level") >= F.when(F.col("size") == 1, lowest[1]).otherwise(lowest[2]))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = _bits(batch.column(0).to_numpy().view(np.uint64), 1)[0]
-            yield pa.RecordBatch.from_arrays([pa.array(block.astype(np.int32)), *batch.columns],
-                                             names=["block", "gram", "level"])
-
-    placed = entered.select("gram", "level").mapInArrow(place, "block int, gram bigint, level int")
-    return words, placed.groupBy("block").applyInArrow(_fill, "block int, bits binary"), total, distinct
+    entries = counts.agg(F.coalesce(F.sum(_level(F.col("n"))), F.lit(0))).first()[0]
+    n_blocks = max(1, -(-entries * BITS_PER_ENTRY // BLOCK_BITS))
+    placed = _placed(counts.withColumn("level", _level(F.col("n"))), n_blocks)
+    return words, placed.groupBy("block").applyInArrow(_fill, "block int, bits binary"), n_blocks, total, distinct
+
+
+def _look_up(probes: pa.Table, block: pa.Table) -> pa.Table:
+    """Counts of the n-grams that lie in one block."""
+    grams = probes.column("gram")
+    bits = {0: block.column("bits")[0].as_py()} if block.num_rows else {}
+    return pa.table({"gram": grams, "n": pa.array(Filter(bits, 1).counts(grams.to_numpy().view(np.uint64)))})
+
+
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's different word pairs, and how often it has them."""
+    for batch in pieces(batches, 1):
+        words, stops = tokens(batch.column(1))
+        rows = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
+        found = pd.DataFrame({"row": rows, "before": np.concatenate([[END], words[:-1]]), "word": words,
+                              "pair": pairs(words, stops)}).value_counts(sort=False).reset_index()
+        grams = [pa.array(found[c].to_numpy().view(np.int64)) for c in ("before", "word", "pair")]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(batch.column(0).to_numpy()[found["row"].to_numpy()]), *grams, pa.array(found["count"].to_numpy())],
+            names=["id", "before", "word", "pair", "times"])
+
+
+def _scores_by_block(texts: DataFrame, blocks: DataFrame, n_blocks: int, below: float) -> DataFrame:
+    """(id, pair_score) of texts (id, text), with the filter left in its blocks."""
+    uses = staged(texts.mapInArrow(_uses, "id bigint, before bigint, word bigint, pair bigint, times bigint"), "pairs")
+    steps = uses.select("before", "word", "pair").distinct()
+    probes = steps.select(F.explode(F.array("before", "word", "pair")).alias("gram")).distinct()
+    counts = staged(_placed(probes.withColumn("level", F.lit(0)), n_blocks).groupBy("block").cogroup(
+        blocks.groupBy("block")).applyInArrow(_look_up, "gram bigint, n double"), "probed")
+    for gram in ("before", "word", "pair"):
+        steps = steps.join(counts.toDF(gram, f"n_{gram}"), gram)
+    pair = F.least("n_pair", "n_word", "n_before")
+    share = F.when(F.col("n_before") > 0, PAIR_SHARE).otherwise(0.0)
+    likely = F.log10(share * pair / F.greatest("n_before", F.lit(1.0)) + (1 - share) * (F.col("n_word") + 0.1) / below)
+    return uses.join(steps.select("before", "word", likely.alias("likely")), ["before", "word"]).groupBy("id").agg(
+        F.sum(F.col("times") * F.col("likely")).alias("pair_score"))
 
 
 def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +213,8 @@ def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], n[order]
 
 
-def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(df: DataFrame, key: str = "doc_id", text: str = "text",
+          broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """`key`, held_out, n_tokens, n_known, train_tokens, base_score and score of every row.
 
     Rows whose key's CRC-32 is a multiple of `FOLDS` are held out of training.
@@ -187,8 +222,10 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     sc = df.sparkSession.sparkContext
     held_out = F.crc32(F.encode(F.col(f"`{key}`").cast("string"), "UTF-8")) % FOLDS == 0
     body = F.col(f"`{text}`").alias("text")
-    words, blocks, total, distinct = train(df.where(~held_out).select(body))
-    model = sc.broadcast((Filter({r.block: bytes(r.bits) for r in blocks.collect()}), *_frequent(words)))
+    words, blocks, n_blocks, total, distinct = train(df.where(~held_out).select(body))
+    whole = n_blocks <= broadcast_blocks
+    grams = Filter({r.block: bytes(r.bits) for r in blocks.collect()}, n_blocks) if whole else None
+    model = sc.broadcast((grams, *_frequent(words)))
     below = total + 0.1 * (distinct + 1)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +238,14 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
             at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
             hit = known[at] == found if len(known) else np.zeros(len(found), bool)
             base = np.where(hit, np.log10(((n_known[at] if len(known) else 0) + 0.1) / below), 0.0)
-            different, places = np.unique(found, return_inverse=True)
-            single, pair = grams.counts(different)[places], grams.counts(pairs(found, stops))
-            before = np.concatenate([grams.counts(np.array([END])), single[:-1]])
-            pair = np.minimum(pair, np.minimum(single, before))
-            share = np.where(before > 0, PAIR_SHARE, 0.0)
-            likely = np.log10(share * pair / np.maximum(before, 1.0) + (1 - share) * (single + 0.1) / below)
+            likely = np.zeros(len(found))
+            if grams is not None:
+                different, places = np.unique(found, return_inverse=True)
+                single, pair = grams.counts(different)[places], grams.counts(pairs(found, stops))
+                before = np.concatenate([grams.counts(np.array([END])), single[:-1]])
+                pair = np.minimum(pair, np.minimum(single, before))
+                share = np.where(before > 0, PAIR_SHARE, 0.0)
+                likely = np.log10(share * pair / np.maximum(before, 1.0) + (1 - share) * (single + 0.1) / below)
             ids = batch.column(0).to_numpy()
             sums = [pa.array(np.add.reduceat(x, starts)) for x in (hit.astype(np.int64), base, likely)]
             yield pa.RecordBatch.from_arrays(
@@ -222,13 +261,19 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     rows = df.select(F.monotonically_increasing_id().alias("id"), F.col(f"`{key}`").alias("key"),
                      F.coalesce(held_out, F.lit(False)).alias("held_out"), body)
     kind = rows.schema["key"].dataType.simpleString()
+    if not whole:  # read twice, so the ids are stored
+        rows = staged(rows, "numbered")
     rated = staged(rows.mapInArrow(rate, f"id bigint, key {kind}, held_out boolean, gram bigint, n_tokens bigint, "
                                          "n_known bigint, base double, score double"), "rated")
     rare = rated.where("gram is not null").select("id", "gram", F.col("n_tokens").alias("times")).join(
         words, "gram", "left").groupBy("id").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / below)).alias("more_base"))
-    return rated.where("gram is null").join(rare, "id", "left").select(
+    scored = rated.where("gram is null").join(rare, "id", "left")
+    if not whole:
+        scored = scored.join(_scores_by_block(rows.select("id", "text"), blocks, n_blocks, below), "id").withColumn(
+            "score", F.col("pair_score"))
+    return scored.select(
         F.col("key").alias(key), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
