@@ -6,7 +6,8 @@ that label their own content with an `article` or `main` element.  Words come
 out positive, menu and layout tags negative.  One linear scan finds the
 stretch of the highest total, whose text is returned without the parts that
 are no content wherever they stand (scripts, menus, forms, adverts, comments
-of readers and the like).
+of readers and the like).  Those parts weigh nothing, so they don't cut a
+stretch in two.
 
 Character references are decoded, white space within a block becomes one
 space, and blocks are joined by a line feed.
@@ -35,6 +36,8 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 CONTENT = {"article", "main"}
+#: Elements whose class, id or role says how the page is laid out, not that they are no content.
+FRAMES = CONTENT | {"html", "body"}
 BLOCKS = set("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody tfoot "
              "thead title tr ul".split())
@@ -57,15 +60,17 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
                 yield "word", m[0], False, labelled > 0, barred > 0
             continue
         if m[2]:
+            was_barred = barred > 0
             at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
             if at is not None:
                 for _, content, bars in open_tags[at:]:
                     labelled, barred = labelled - content, barred - bars
                 del open_tags[at:]
-            yield "/" + name, "", name in BLOCKS, labelled > 0, barred > 0
+            yield "/" + name, "", name in BLOCKS, labelled > 0, was_barred
             continue
         named = {part for found in NAMES.findall(m[4]) for part in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-        bars = bool(named & NEVER_NAMED) or name in NEVER_CONTENT and not (name == "header" and labelled)
+        never = set() if name in FRAMES else named & NEVER_NAMED
+        bars = bool(never) or name in NEVER_CONTENT and not (name == "header" and labelled)
         content = name in CONTENT
         if name == "p":  # a paragraph ends the one before it
             while open_tags and open_tags[-1][0] in ("p", "b", "i", "em", "strong", "span", "a"):
@@ -74,8 +79,8 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
         if name not in VOID:
             open_tags.append((name, content, bars))
             labelled, barred = labelled + content, barred + bars
-        yield name + ("." + min(named & NEVER_NAMED) if named & NEVER_NAMED else ""), "", name in BLOCKS or name == "br", \
-            labelled > 0, barred > 0
+        yield name + ("." + min(never) if never else ""), "", name in BLOCKS or name == "br", labelled > 0, \
+            barred > 0 or bars
 
 
 def learn_weights(df: DataFrame, page: str = "html") -> dict[str, float]:
@@ -105,10 +110,9 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     best, best_from, best_to, total, begin = 0.0, 0, 0, 0.0, 0
     word = max(weights.get("word", 1.0), 0.01)
     for i, (feature, text, _, _, barred) in enumerate(tokens):
-        if feature == "word":
-            total += (-word if barred else word) * len(text.split())
-        else:
-            total += weights.get(feature, -1.0)
+        if barred:
+            continue
+        total += word * len(text.split()) if feature == "word" else weights.get(feature, -1.0)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:

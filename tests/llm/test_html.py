@@ -18,6 +18,18 @@ def test_main_text(spark):
     assert sorted(got) == [(1, TEXT), (1, TEXT), (2, ""), (3, ""), (4, "cut off"), (5, TEXT)]
 
 
+def test_barred_parts_do_not_cut_the_text():
+    first, last = " ".join(f"first{i}" for i in range(60)), " ".join(f"last{i}" for i in range(40))
+    advert = f"<div class='ad'><p>{'buy ' * 70}</p><img class='ad'></div>"
+    assert html_content.main_text(f"<article><p>{first}</p>{advert}<p>{last}</p></article>", {}) == f"{first}\n{last}"
+
+
+def test_layout_names_do_not_bar_the_page():
+    for frame in ("html", "body", "main", "article"):
+        page = f"<{frame} class='has-sidebar'><p>The text.</p><div class='sidebar'>More</div></{frame}>"
+        assert html_content.main_text(page, {"word": 2.0}) == "The text."
+
+
 def test_articles_are_whole(spark, sf0001):
     """In pages whose content is one article element, its text is returned whole."""
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
