@@ -4,6 +4,10 @@ Everything is a built-in expression over the row's own text, so there is no
 shuffle and no Python.  Words are runs of characters other than space, tab,
 line feed, vertical tab, form feed and carriage return.
 
+Stop words are compared in lower case, and their share is judged only in texts
+whose language has a list here; texts of another or an unknown language are
+judged by the other rules.
+
 Defined results: a null text counts as an empty one; a text of fewer than
 `MIN_WORDS` words always fails; repeated rows are judged alike; an empty table
 gives an empty table.
@@ -35,6 +39,8 @@ STOP_WORDS = (
     # Spanish
     "y el los las del con su para al lo como mas pero sus o"
 ).split()
+#: Language codes, without region or script, of the lists above.
+STOP_WORD_LANGUAGES = ("en", "eng", "fr", "fra", "fre", "de", "deu", "ger", "es", "spa")
 
 
 @dataclass(frozen=True)
@@ -74,8 +80,11 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         (acc["covered"] + at + WINDOW - F.greatest(at, acc["end"])).alias("covered")), lambda acc: acc["covered"])
 
 
-def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
-    """The rows as struct `row`, with the text measures beside it."""
+def with_measures(df: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """The rows as struct `row`, with the text measures beside it.
+
+    `stop_word_ratio` is null where no list fits the text's language, or the table has no such column.
+    """
     words = F.filter(F.split("body", SPACE + "+"), lambda w: w != "")
     lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(NOT_SPACE))
     body = packed(df, (text, "body")).withColumn("body", F.coalesce("body", F.lit("")))
@@ -86,7 +95,9 @@ def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
         "windows", F.when(F.col("n_words") >= WINDOW, F.slice(windows, F.lit(1), F.size("words") - (WINDOW - 1)))
         .otherwise(F.array().cast("array<bigint>")))
     stutter = F.filter("words", lambda w, i: (w == F.get(F.col("words"), i - 1)).eqNullSafe(True))
-    stop_words = F.filter("words", lambda w: w.isin(*STOP_WORDS))
+    stop_words = F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))
+    code = F.col(f"row.`{language}`").cast("string") if language in df.columns else F.lit(None).cast("string")
+    listed = F.lower(F.regexp_extract(code, "^[A-Za-z]*", 0)).isin(*STOP_WORD_LANGUAGES)
     repeated = F.when(F.size(F.array_distinct("windows")) < F.size("windows"),
                       _repeated_words(F.col("words"), F.col("windows"))).otherwise(0)
     measured = counted.select(
@@ -97,7 +108,7 @@ def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated.cast("bigint").alias("n_repeat_words"),
-        F.size(stutter).alias("n_stutters"), F.size(stop_words).alias("n_stop_words"))
+        F.size(stutter).alias("n_stutters"), F.when(listed, F.size(stop_words)).alias("n_stop_words"))
     per_word = F.greatest("n_words", F.lit(1))
     return measured.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -109,7 +120,7 @@ def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
-    """The threshold table as one boolean expression over the measures."""
+    """The threshold table as one boolean expression over the measures; a null measure breaks no rule."""
     passed = F.lit(True)
     for rule in rules:
         value, inside = F.col(rule.measure), F.lit(True)
@@ -117,13 +128,13 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
             inside &= value >= rule.low
         if rule.high is not None:
             inside &= value <= rule.high
-        passed &= (F.col("n_words") < rule.min_words) | inside
+        passed &= (F.col("n_words") < rule.min_words) | F.coalesce(inside, F.lit(True))
     return passed
 
 
-def judged(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judged(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, language: str = "lang") -> DataFrame:
     """The rows as struct `row`, their measures, `base_failed` (too short or repetitive) and `kept`."""
     failed = (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
-    measured = with_measures(df, text).withColumn("base_failed", failed)
+    measured = with_measures(df, text, language).withColumn("base_failed", failed)
     return measured.withColumn("kept", ~F.col("base_failed") & verdict(rules))

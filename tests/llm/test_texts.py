@@ -44,6 +44,19 @@ def test_verdicts(spark):
     assert kept == {"clean"}
 
 
+def test_stop_words_are_judged_by_language(spark):
+    """Long texts made up for the test: clean ones stay in any language and case, word salad in a listed one goes."""
+    english = " ".join(f"the road of number{i} led to town{i}" for i in range(12))
+    polish = " ".join(f"droga numer{i} prowadziła przez miasto{i} nad rzeką{i}" for i in range(12))
+    russian = " ".join(f"дорога{i} вела через город{i} вдоль реки{i}" for i in range(12))
+    salad = " ".join(f"word{i} thing{i}" for i in range(40))
+    rows = [("english", english, "en"), ("capitals", english.upper(), "en-GB"), ("polish", polish, "pl"),
+            ("russian", russian, "ru"), ("unknown", russian, None), ("salad", salad, "en")]
+    df = spark.createDataFrame(rows, "name string, text string, lang string")
+    kept = {r.name for r in quality_rules.judged(df).where("kept").select("row.name").collect()}
+    assert kept == {"english", "capitals", "polish", "russian", "unknown"}
+
+
 def test_token_counts_equal_greedy_matching(odd, spark, sf0001, vocabulary):
     pieces = set(vocabulary.pieces)
     few = {" a", "a", "ab", "abc", "bcd", "cde", " abcdx", "x", " ", "é"}
