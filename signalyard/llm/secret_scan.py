@@ -1,7 +1,7 @@
 """Secret scans: credential-like spans, told apart by how many repositories and owners hold the same one.
 
-Spans are found with built-in regular expressions.  The hashes of all spans
-are then counted over the whole corpus: a value that several owners hold, or
+Spans are found with built-in regular expressions.  The hashes of all credentials,
+without the names and separators around them, are then counted over the whole corpus: a value that several owners hold, or
 many repositories of one owner, is a copied example; any other looks live.  A further kind of
 span, long tokens that mix digits with letters of both cases, is reported only
 when it looks live.
@@ -32,6 +32,8 @@ KINDS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
     ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^a-z\s]*[a-z])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_=-]{24,}", 0, 24),
 )
+#: A name that a `mixed` span takes in, as its characters include the equals sign.
+NAMED = r"^[A-Za-z_][A-Za-z0-9_-]*=(?=[^=].{11})"
 
 
 def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
@@ -46,10 +48,11 @@ def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least:
     state = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def step(acc: Column, m: Column) -> Column:
+        credential = F.regexp_replace(m["counted"], NAMED, "") if kind == "mixed" else m["counted"]
         start = acc["at"] + m["gap"]
         end = start + F.coalesce(F.char_length(m["value"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"),
-                        F.xxhash64(m["value"]).alias("hash"))
+                        F.xxhash64(credential).alias("hash"))
         long_enough = F.coalesce(F.char_length(m["counted"]) >= least, F.lit(False))
         return F.struct(end.alias("at"), F.when(long_enough, F.array_append(acc["spans"], span))
                         .otherwise(acc["spans"]).alias("spans"))
