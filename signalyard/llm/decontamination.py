@@ -72,11 +72,18 @@ def search(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
     found = placed.groupBy("key", "hash", "passage", "single", "start").agg(
         F.min("at").alias("low"), F.max("at").alias("high"))
     exact = (F.col("low") < F.col("high")) | F.col("single")
-    near = found.groupBy("key", "hash", "passage", F.floor(F.col("start") / slop).alias("stretch")).agg(
-        F.collect_set(F.when(exact, F.col("start"))).alias("starts"), F.min("low").alias("low"),
-        F.max("high").alias("high"))
+    # Starts within `slop` words lie in one stretch or in neighbouring ones, so a lone place also enters the next
+    # stretch.  A stretch holds at most 2 * slop starts of a passage; a pair counts where its later start belongs.
+    width = max(slop, 1)
+    own = F.floor(F.col("start") / width)
+    lone = F.when(~exact, F.struct("start", F.col("low").alias("at"), (own == F.col("stretch")).alias("own")))
+    near = found.withColumn("stretch", F.explode(F.when(exact, F.array(own)).otherwise(F.array(own, own + 1)))).groupBy(
+        "key", "hash", "passage", "stretch").agg(
+        F.collect_set(F.when(exact, F.col("start"))).alias("starts"), F.collect_list(lone).alias("lone"))
+    close = F.exists("lone", lambda b: b["own"] & F.exists("lone", lambda a: (a["at"] != b["at"]) & (
+        a["start"] < b["start"]) & (b["start"] - a["start"] <= slop)))
     passages = items.select("item", F.col("words").alias("item_words")).withColumn("passage", passage)
-    return near.where((F.size("starts") > 0) | (F.col("low") < F.col("high"))).join(passages, "passage").select(
+    return near.where((F.size("starts") > 0) | close).join(passages, "passage").select(
         "key", "hash", "item", "item_words", "starts")
 
 
