@@ -9,12 +9,14 @@ from signalyard.llm import (
     bloom_lm,
     decontamination,
     html_content,
+    importance_resampling,
     line_dedup,
     piece_encoding,
     quality_rules,
     secret_scan,
     simhash,
     token_counts,
+    toxic_passages,
     warc,
 )
 from signalyard.llm.vocabulary import load_vocabulary
@@ -82,3 +84,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under word counts and under the n-gram model."""
     return bloom_lm.score(_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn by it."""
+    found = importance_resampling.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity under a model of the labelled ones, with its passages."""
+    documents = _table(spark, folder, "documents")
+    model = toxic_passages.train(documents, _table(spark, folder, "labels"))
+    return toxic_passages.rated(documents, model)

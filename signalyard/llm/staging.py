@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.session import new_work_folder
@@ -49,3 +49,21 @@ def chosen(df: DataFrame, condition: Column) -> DataFrame:
     so repeat their work for every element of an array; a generator stays put.
     """
     return df.select(F.inline(F.when(condition, F.array("row"))))
+
+
+def placed(df: DataFrame, *order: Column) -> DataFrame:
+    """The rows, stored in order, with `place`: their number in that order, from 0.
+
+    Rows are cut into ranges of the order, so no task holds more than its
+    share; only the number of rows of each range is gathered.  The order is made
+    from the rows twice, so pass a stored table, and columns that tell rows apart.
+    """
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = staged(sorted_rows.withColumn("place", F.monotonically_increasing_id()), "placed")
+    part = F.shiftright("place", 33)  # the id is a partition's number, then the row's within it
+    sizes = stored.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    within = F.col("place").bitwiseAND((1 << 33) - 1)
+    return stored.join(F.broadcast(offsets), part == F.col("part")).select(
+        *df.columns, (F.col("offset") + within).alias("place"))
