@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.ids import id_ms, id_seq
-from signalyard.operators.sync import new_rows
+from signalyard.operators.warehouse import new_rows
 
 STREAM = ["tenant", "stream"]
 KEYS = [*STREAM, "name"]

@@ -7,6 +7,10 @@ and its new checkpoint.  The new checkpoint is the greatest position of the
 whole batch, skipped rows included, and is fixed before the write so a growing
 source cannot move it past unwritten rows.
 
+Rows can be committed late, with a position before the checkpoint.  With a
+`lookback` a sync reads that much of the source before its checkpoint again, and the
+anti-join leaves only the late rows of it.
+
 Positions are typed pairs: (id_ms, id_seq) for the log, (cursor, key) for
 tables.  A bare cursor value means "strictly after that cursor".
 """
@@ -14,14 +18,16 @@ tables.  A bare cursor value means "strictly after that cursor".
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalyard.functions.ids import entry_id, id_after, parse_id
-from signalyard.operators.ordering import global_rank
+from signalyard.operators.ordering import global_rank, id_bucket
+from signalyard.operators.warehouse import Warehouse, new_load
 from signalyard.session import table_exists
 
 PAGE_BYTES = 256 * 1024 * 1024  # a page holds this many bytes of rows
@@ -79,6 +85,35 @@ def after_table_position(cursor: str, key: str, pos: TablePosition | None) -> Co
     return (F.col(cursor) > c) | ((F.col(cursor) == c) & (F.col(key) > F.lit(pos.key)))
 
 
+@dataclass(frozen=True)
+class Order:
+    """How a source's rows follow one another: its position columns, and the filter for rows after a checkpoint."""
+
+    columns: tuple[str, str]
+    after: Callable[[str | None], Column]
+    since: Callable[[str, dt.timedelta], Column]
+    text: Callable[[Row], str]
+    helpers: tuple[str, ...] = ()  # columns that only serve the order and aren't loaded
+
+
+def log_order() -> Order:
+    """Log entries by the numbers of their id."""
+    def since(checkpoint: str, lookback: dt.timedelta) -> Column:
+        return F.col("id_ms") >= parse_id(checkpoint)[0] - int(lookback.total_seconds() * 1000)
+
+    return Order(("id_ms", "id_seq"), lambda checkpoint: id_after("id_ms", "id_seq", parse_id(checkpoint)), since,
+                 lambda top: f"{top['id_ms']}-{top['id_seq']}", ("id_ms", "id_seq"))
+
+
+def table_order(cursor: str, key: str) -> Order:
+    """Table rows by a time column, then by key."""
+    def since(checkpoint: str, lookback: dt.timedelta) -> Column:
+        return F.col(cursor) >= F.lit(parse_table_checkpoint(checkpoint).cursor - lookback).cast("timestamp")
+
+    return Order((cursor, key), lambda checkpoint: after_table_position(cursor, key, parse_table_checkpoint(checkpoint)),
+                 since, lambda top: TablePosition(top[cursor], top[key]).text())
+
+
 def scan_table_since(
     source: DataFrame, cursor: str, key: str, checkpoint: TablePosition | None, limit: int | None = None
 ) -> DataFrame:
@@ -91,81 +126,44 @@ def scan_table_since(
     return global_rank(rows, bucket, order)
 
 
-# the anti-join -----------------------------------------------------------
-def new_rows(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Batch rows whose key matches no target row; batch duplicates and null keys are kept.
-
-    Target rows that share a key with the batch are found first, so only those
-    keys meet the batch; Spark picks each join's strategy by the sizes it finds.
-    """
-    hits = target.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi").distinct()
-    return batch.join(hits, keys, "left_anti")
-
-
-def batch_bounds(batch: DataFrame, position_cols: list[str]) -> tuple[int, dict | None]:
-    """Row count and greatest position of a batch, in one aggregate (one row to the driver)."""
-    row = batch.agg(F.count(F.lit(1)).alias("n"), F.max(F.struct(*position_cols)).alias("top")).first()
-    return row["n"], (row["top"].asDict() if row["top"] is not None else None)
-
-
-# target tables -----------------------------------------------------------
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return table_exists(spark, path)
-
-
-def ensure_target(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Create the target with the source's typed schema if absent, and return it.
-
-    The schema never evolves afterwards: appends project to the target's columns.
-    """
-    if not path_exists(spark, path):
-        spark.createDataFrame([], like.schema).write.mode("ignore").parquet(path)
-    return spark.read.parquet(path)
-
-
-def append_by_name(rows: DataFrame, target: DataFrame, path: str) -> int:
-    """Append rows projected to the target's columns by name; count them during the write.
-
-    A target column missing from the rows is an error, extra row columns are dropped.
-    """
-    missing = [c for c in target.columns if c not in rows.columns]
-    if missing:
-        raise ValueError(f"rows lack target columns: {missing}")
-    projected = rows.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
-    from pyspark.sql import Observation
-
-    seen = Observation("appended")
-    projected.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(seen.get["rows"])
-
-
 # run records ---------------------------------------------------------------
 class RunLog:
-    """Append-only run history (one row per batch) at `path`."""
+    """Run history (one row per batch) at `path`, each run under the name of its load.
+
+    A run that is recorded again under the same name replaces its record.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _stored(self) -> DataFrame:
+        schema = T.StructType([*RUN_SCHEMA.fields, T.StructField("load", T.StringType())])
+        if not table_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], RUN_SCHEMA)
-        return self.spark.read.schema(RUN_SCHEMA).parquet(self.path)
+        return self._stored().select(*RUN_SCHEMA.names)
 
-    def next_run_id(self) -> int:
-        top = self.read().agg(F.max("run_id")).first()[0]
-        return 1 if top is None else int(top) + 1
+    def run_id(self, load: str) -> int:
+        """The number of a run: the one it was recorded under before, or the next."""
+        own = F.max(F.when(F.col("load") == load, F.col("run_id")))
+        known, top = self._stored().agg(own, F.max("run_id")).first()
+        return known or (top or 0) + 1
 
-    def record(self, rows: list[dict]) -> None:
+    def record(self, rows: list[dict], load: str) -> None:
         full = [{f.name: r.get(f.name) for f in RUN_SCHEMA.fields} for r in rows]
-        self.spark.createDataFrame(full, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self.write(self.spark.createDataFrame(full, RUN_SCHEMA), load)
 
-    def skip(self, config: str, checkpoint: str | None) -> SyncResult:
-        """Record a run that had nothing to read."""
-        now = utc_now()
-        self.record([{"run_id": self.next_run_id(), "config": config, "status": "Skipped", "batch_id": 0, "batch_count": 0,
-                      "inserted": 0, "skipped": 0, "started_at": now, "ended_at": now}])
-        return SyncResult("Skipped", 0, 0, 0, checkpoint, None)
+    def write(self, rows: DataFrame, load: str) -> None:
+        """Record a run's batches from a frame; columns it lacks are null."""
+        known = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in RUN_SCHEMA if f.name not in rows.columns})
+        known.select(*RUN_SCHEMA.names, F.lit(load).alias("load")).coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("load").parquet(self.path)
+
+    def of(self, load: str) -> DataFrame:
+        return self._stored().where(F.col("load") == load).select(*RUN_SCHEMA.names)
 
     def last_checkpoint(self, config: str) -> str | None:
         """The checkpoint of the latest batch of `config` that stored one."""
@@ -186,140 +184,105 @@ class SyncResult:
     inserted: int
     skipped: int
     checkpoint: str | None
-    new_rows: DataFrame | None
+    load: str
 
 
-def sync_events(
-    spark: SparkSession,
-    events: DataFrame,
-    target_path: str,
+def load_increment(
+    target: Warehouse,
+    source: Callable[[], DataFrame],
+    order: Order,
     runs: RunLog,
     config: str,
     checkpoint: str | None,
     enabled: bool = True,
-    keys: tuple[str, ...] = ("tenant", "stream", "name"),
+    lookback: dt.timedelta | None = None,
+    load: str | None = None,
     batch_size: int = DEFAULT_PAGE_ROWS,
 ) -> SyncResult:
-    """Load log events after `checkpoint` (exclusive) into the target.
+    """One load of a source's new rows into a warehouse table, and its run record.
 
-    `events` is the event view of one stream with id_ms and id_seq.  Does
-    nothing but record a Skipped run when disabled or when no row follows the
-    checkpoint.  On failure a Failed run with an end time is recorded and the
-    error re-raised.
+    Does nothing but record a Skipped run when disabled or when no row follows
+    the checkpoint.  Whatever fails, making the source included, is recorded as Failed
+    with an end time, and raised again.  A run repeated under the same `load`
+    replaces its rows and its record by equal ones.
     """
-    started = utc_now()
-    run_id = runs.next_run_id()
-    bound = parse_id(checkpoint)
-    batch = events.where(id_after("id_ms", "id_seq", bound))
-    base = {"run_id": run_id, "config": config, "batch_id": 0, "started_at": started, "batch_size": batch_size}
+    load = load or new_load()
+    base = {"run_id": runs.run_id(load), "config": config, "batch_id": 0, "started_at": utc_now(), "batch_size": batch_size}
     try:
-        if not enabled or batch.isEmpty():
-            runs.record([{**base, "status": "Skipped", "batch_count": 0, "inserted": 0, "skipped": 0, "ended_at": utc_now()}])
-            return SyncResult("Skipped", 0, 0, 0, checkpoint, None)
-        read, top = batch_bounds(batch, ["id_ms", "id_seq"])
-        # fix the upper end first, so rows landing during the load wait for the next run
-        upper = (top["id_ms"], top["id_seq"])
-        batch = batch.where(~id_after("id_ms", "id_seq", upper))
-        new_checkpoint = f"{upper[0]}-{upper[1]}"
-        target = ensure_target(spark, target_path, batch.drop("id_ms", "id_seq"))
-        fresh = new_rows(batch, target, list(keys))
-        inserted = append_by_name(fresh, target, target_path) if read else 0
-        runs.record(
-            [{**base, "status": "Completed", "batch_count": read, "inserted": inserted, "skipped": read - inserted,
-              "checkpoint": new_checkpoint, "ended_at": utc_now()}]
-        )
-        return SyncResult("Completed", read, inserted, read - inserted, new_checkpoint, fresh)
+        read, inserted, reached = 0, 0, checkpoint
+        if enabled:
+            rows = source()
+            after = order.after(checkpoint)
+            wanted = after if lookback is None or checkpoint is None else after | order.since(checkpoint, lookback)
+            batch = rows.where(wanted)
+            new_top = F.max(F.when(after, F.struct(*order.columns)))
+            read, top = batch.agg(F.count(F.lit(1)), new_top).first()
+            if top is not None:
+                reached = order.text(top)
+                # the upper end is fixed first, so rows landing during the load wait for the next run
+                batch = batch.where(~order.after(reached))
+        if read:
+            target.create(rows.drop(*order.helpers))
+            inserted = target.add_new(batch, load)
+        status = "Completed" if read else "Skipped"
+        runs.record([{**base, "status": status, "batch_count": read, "inserted": inserted, "skipped": read - inserted,
+                      "checkpoint": reached if read else None, "ended_at": utc_now()}], load)
+        return SyncResult(status, read, inserted, read - inserted, reached, load)
     except Exception as exc:
-        runs.record([{**base, "status": "Failed", "batch_count": 0, "error": str(exc), "ended_at": utc_now()}])
+        runs.record([{**base, "status": "Failed", "batch_count": 0, "error": str(exc), "ended_at": utc_now()}], load)
         raise
 
 
-def sync_table(
-    spark: SparkSession,
-    source: DataFrame,
-    target_path: str,
-    runs: RunLog,
-    config: str,
-    checkpoint: str | None,
-    cursor: str = "creation",
-    key: str = "name",
-    enabled: bool = True,
-    batch_size: int = DEFAULT_PAGE_ROWS,
-) -> SyncResult:
-    """Load table rows after a (cursor, key) checkpoint into the target; safe on rerun."""
-    started = utc_now()
-    run_id = runs.next_run_id()
-    base = {"run_id": run_id, "config": config, "batch_id": 0, "started_at": started, "batch_size": batch_size}
-    try:
-        batch = source.where(after_table_position(cursor, key, parse_table_checkpoint(checkpoint)))
-        if not enabled or batch.isEmpty():
-            runs.record([{**base, "status": "Skipped", "batch_count": 0, "inserted": 0, "skipped": 0, "ended_at": utc_now()}])
-            return SyncResult("Skipped", 0, 0, 0, checkpoint, None)
-        read, top = batch_bounds(batch, [cursor, key])
-        upper = TablePosition(top[cursor], top[key])
-        batch = batch.where(~after_table_position(cursor, key, upper))
-        target = ensure_target(spark, target_path, source)
-        fresh = new_rows(batch, target, [key])
-        inserted = append_by_name(fresh, target, target_path)
-        runs.record(
-            [{**base, "status": "Completed", "batch_count": read, "inserted": inserted, "skipped": read - inserted,
-              "checkpoint": upper.text(), "ended_at": utc_now()}]
-        )
-        return SyncResult("Completed", read, inserted, read - inserted, upper.text(), fresh)
-    except Exception as exc:
-        runs.record([{**base, "status": "Failed", "batch_count": 0, "error": str(exc), "ended_at": utc_now()}])
-        raise
+def sync_events(spark: SparkSession, events: DataFrame | Callable[[], DataFrame], target_path: str, runs: RunLog, config: str,
+                checkpoint: str | None, keys: tuple[str, ...] = ("tenant", "stream", "name"), **options) -> SyncResult:
+    """Load log events (the event view of one stream with id_ms and id_seq) after `checkpoint` (exclusive)."""
+    source = events if callable(events) else lambda: events
+    return load_increment(Warehouse(spark, target_path, keys), source, log_order(), runs, config, checkpoint, **options)
+
+
+def sync_table(spark: SparkSession, source: DataFrame | Callable[[], DataFrame], target_path: str, runs: RunLog, config: str,
+               checkpoint: str | None, cursor: str = "creation", key: str = "name", **options) -> SyncResult:
+    """Load table rows after a (cursor, key) checkpoint."""
+    rows = source if callable(source) else lambda: source
+    return load_increment(Warehouse(spark, target_path, (key,)), rows, table_order(cursor, key), runs, config, checkpoint, **options)
 
 
 def sync_events_paged(
-    spark: SparkSession,
-    events: DataFrame,
-    target_path: str,
-    runs: RunLog,
-    config: str,
-    checkpoint: str | None,
-    staging: str,
-    batch_size: int = DEFAULT_PAGE_ROWS,
-    keys: tuple[str, ...] = ("tenant", "stream", "name"),
-) -> list[dict]:
-    """Page-by-page load: pages of `batch_size` ids until a short page.
-
-    The batch is ranked once (distributed) and staged by page number, so each
-    page is a partition read instead of a fresh ordered scan.  Every page is
-    anti-joined against the target as it stands, appended, and only then
-    recorded with its checkpoint.
+    spark: SparkSession, events: DataFrame, target_path: str, runs: RunLog, config: str, checkpoint: str | None,
+    batch_size: int = DEFAULT_PAGE_ROWS, keys: tuple[str, ...] = ("tenant", "stream", "name"),
+) -> DataFrame:
+    """A load reported page by page: pages of `batch_size` ids, up to the first short one.
+
+    Pages share no keys, so one anti-join serves them all and each page's figures come from an aggregate.
+    Returns the run's pages with the running total.
     """
-    run_id = runs.next_run_id()
-    bound = parse_id(checkpoint)
-    batch = events.where(id_after("id_ms", "id_seq", bound))
-    ranked = global_rank(batch, F.floor(F.col("id_ms") / F.lit(60_000)).cast("bigint"), [F.col("id_ms"), F.col("id_seq")], "position")
-    paged = ranked.withColumn("page", F.floor((F.col("position") - 1) / F.lit(batch_size)).cast("bigint"))
-    paged.write.partitionBy("page").parquet(staging)
-    staged = spark.read.parquet(staging)
-    target = ensure_target(spark, target_path, batch.drop("id_ms", "id_seq"))
-    pages, total, current, page = [], 0, checkpoint, 0
-    while True:
-        started = utc_now()
-        rows = staged.where(F.col("page") == F.lit(page)).drop("page", "position")
-        count, top = batch_bounds(rows, ["id_ms", "id_seq"])
-        inserted = 0
-        if count:
-            target = spark.read.parquet(target_path)
-            fresh = new_rows(rows, target, list(keys))
-            inserted = append_by_name(fresh, target, target_path)
-            current = f"{top['id_ms']}-{top['id_seq']}"
-        total += inserted
-        record = {
-            "run_id": run_id, "config": config, "status": "Completed", "batch_id": page, "batch_count": count,
-            "inserted": inserted, "skipped": count - inserted, "checkpoint": current if count else None,
-            "started_at": started, "ended_at": utc_now(), "batch_size": batch_size,
-        }
-        runs.record([record])
-        pages.append({"batch_id": page, "batch_count": count, "inserted": inserted,
-                      "skipped": count - inserted, "checkpoint": current, "total_inserted": total})
-        if count < batch_size:
-            return pages
-        page += 1
+    load, started = new_load(), utc_now()
+    run_id = runs.run_id(load)
+    batch = events.where(id_after("id_ms", "id_seq", parse_id(checkpoint)))
+    ranked = global_rank(batch, id_bucket(), [F.col("id_ms"), F.col("id_seq")], "position")
+    target = Warehouse(spark, target_path, keys).create(batch.drop("id_ms", "id_seq"))
+    target.add_new(batch, load)
+    new = target.loaded(load).select(*keys).withColumn("new", F.lit(True))
+    page = F.floor((F.col("position") - 1) / batch_size).cast("bigint")
+    full = ranked.join(new, list(keys), "left").groupBy(page.alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("batch_count"), F.count_if("new").alias("inserted"),
+        F.max(F.struct("id_ms", "id_seq")).alias("top"))
+    # an empty page ends the run when the last one was full
+    last = full.agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("last"), F.coalesce(F.sum("batch_count"), F.lit(0)).alias("read"))
+    empty = last.where(F.col("read") % batch_size == 0).select(
+        (F.col("last") + 1).alias("batch_id"), F.lit(0).cast("bigint").alias("batch_count"),
+        F.lit(0).cast("bigint").alias("inserted"), F.lit(None).cast("struct<id_ms:bigint,id_seq:bigint>").alias("top"))
+    so_far = Window.orderBy("batch_id")
+    reached = F.max("top").over(so_far)
+    pages = full.unionByName(empty).select(
+        "batch_id", "batch_count", "inserted", (F.col("batch_count") - F.col("inserted")).alias("skipped"),
+        F.coalesce(entry_id(reached["id_ms"], reached["id_seq"]), F.lit(checkpoint)).alias("checkpoint"),
+        F.sum("inserted").over(so_far).alias("total_inserted"))
+    record = pages.select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(config).alias("config"),
+                          F.lit("Completed").alias("status"), "*", F.lit(started).alias("started_at"),
+                          F.lit(utc_now()).alias("ended_at"), F.lit(batch_size).cast("bigint").alias("batch_size"))
+    runs.write(record, load)
+    return runs.of(load).select(*pages.columns[:5], F.sum("inserted").over(so_far).alias("total_inserted"))
 
 
 # sizing ----------------------------------------------------------------------

@@ -12,6 +12,7 @@ from signalyard.operators import repair
 from signalyard.operators import runs as run_reports
 from signalyard.operators import sync as sync_ops
 from signalyard.operators.eventlog import event_view, stream_of
+from signalyard.operators.warehouse import Warehouse, new_rows
 from signalyard.plans.common import (
     COLLECTOR_TENANT,
     EVENT_CONFIG,
@@ -28,7 +29,8 @@ WAREHOUSE_COLUMNS = [
     "name", "event_name", "captured_at", "properties", "site", "user", "app",
     "received_at", "creation", "modified", "tenant", "stream",
 ]
-EVENT_KEYS = ["tenant", "stream", "name"]
+EVENT_KEYS = ("tenant", "stream", "name")
+NOON_TICKS = tuple(dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc) for day in range(2, 31))
 DAILY_TICKS = tuple(dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (22, 26, 30))
 
 
@@ -39,9 +41,10 @@ def source_events(spark: SparkSession, folder: str, tenant: str = COLLECTOR_TENA
 
 
 def seeded_warehouse(spark: SparkSession, folder: str, path: str | None = None) -> str:
-    """A writable copy of the given warehouse table below the shared folder; returns its path."""
+    """A writable copy of the given warehouse table below the shared folder, in buckets of its key; returns its path."""
     target = path or new_work_folder(spark, "warehouse")
-    table(spark, folder, "warehouse_events").write.parquet(target)
+    given = table(spark, folder, "warehouse_events")
+    Warehouse(spark, target, EVENT_KEYS).create(given).write(given, "given")
     return target
 
 
@@ -52,20 +55,11 @@ def sync_events(spark: SparkSession, folder: str, target_path: str | None = None
     runs = sync_ops.RunLog(spark, runs_path or new_work_folder(spark, "sync-runs"))
     checkpoint = runs.last_checkpoint(EVENT_CONFIG) or cfg["checkpoint"]
     result = sync_ops.sync_events(
-        spark, source_events(spark, folder), target, runs, EVENT_CONFIG, checkpoint, bool(cfg["enabled"])
+        spark, source_events(spark, folder), target, runs, EVENT_CONFIG, checkpoint, enabled=bool(cfg["enabled"])
     )
-    return added_rows(spark, folder, target, result, checkpoint)
-
-
-def added_rows(spark: SparkSession, folder: str, target: str, result: sync_ops.SyncResult,
-               checkpoint: str | None = None) -> DataFrame:
-    """Rows the load appended: target rows after its checkpoint whose key is not in the original warehouse."""
-    after = spark.read.parquet(target)
-    if result.inserted == 0:
-        return after.limit(0).select(*WAREHOUSE_COLUMNS)
-    before = table(spark, folder, "warehouse_events").select(*EVENT_KEYS)
-    read = after.where(id_after(id_ms("name"), id_seq("name"), parse_id(checkpoint)))
-    return read.join(before, EVENT_KEYS, "left_anti").select(*WAREHOUSE_COLUMNS)
+    if not result.inserted:
+        return table(spark, folder, "warehouse_events").limit(0).select(*WAREHOUSE_COLUMNS)
+    return Warehouse(spark, target, EVENT_KEYS).open().loaded(result.load).select(*WAREHOUSE_COLUMNS)
 
 
 def sync_table(spark: SparkSession, folder: str, target_path: str | None = None, runs_path: str | None = None) -> DataFrame:
@@ -76,7 +70,7 @@ def sync_table(spark: SparkSession, folder: str, target_path: str | None = None,
     checkpoint = runs.last_checkpoint(TABLE_CONFIG) or cfg["checkpoint"]
     sync_ops.sync_table(spark, table(spark, folder, "site_records"), target, runs, TABLE_CONFIG, checkpoint,
                         cfg.get("creation_key") or "creation", cfg.get("primary_key") or "name")
-    return spark.read.parquet(target)
+    return Warehouse(spark, target).open().rows()
 
 
 def sync_paged(spark: SparkSession, folder: str, batch_size: int = sync_ops.DEFAULT_PAGE_ROWS) -> DataFrame:
@@ -84,12 +78,7 @@ def sync_paged(spark: SparkSession, folder: str, batch_size: int = sync_ops.DEFA
     cfg = sync_config(spark, folder, EVENT_CONFIG) or {"checkpoint": None}
     target = seeded_warehouse(spark, folder)
     runs = sync_ops.RunLog(spark, new_work_folder(spark, "sync-runs"))
-    pages = sync_ops.sync_events_paged(
-        spark, source_events(spark, folder), target, runs, EVENT_CONFIG, cfg["checkpoint"],
-        new_work_folder(spark, "pages"), batch_size,
-    )
-    schema = "batch_id bigint, batch_count bigint, inserted bigint, skipped bigint, checkpoint string, total_inserted bigint"
-    return spark.createDataFrame([tuple(p.values()) for p in pages], schema)
+    return sync_ops.sync_events_paged(spark, source_events(spark, folder), target, runs, EVENT_CONFIG, cfg["checkpoint"], batch_size)
 
 
 def event_batch(spark: SparkSession, folder: str, checkpoint: str | None) -> DataFrame:
@@ -102,7 +91,7 @@ def sync_preview(spark: SparkSession, folder: str) -> DataFrame:
     batch = event_batch(spark, folder, ev["checkpoint"])
     target = table(spark, folder, "warehouse_events")
     hits = target.select(*EVENT_KEYS).dropDuplicates().withColumn("in_target", F.lit(True))
-    marked = batch.join(hits, EVENT_KEYS, "left")
+    marked = batch.join(hits, list(EVENT_KEYS), "left")
     ev_row = marked.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("in_target").isNull()).alias("inserted"),
@@ -163,11 +152,12 @@ def scan_table_since(
     return ranked.select("rank", *source.columns)
 
 
-def anti_join_new_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the event streams (copies kept) whose key is not in the warehouse."""
+def anti_join_new_rows(spark: SparkSession, folder: str, target_path: str | None = None) -> DataFrame:
+    """Every row of the event streams (copies kept) whose key is not in the warehouse, which stays in its buckets."""
     raw = table(spark, folder, "stream_entries").where(F.col("stream").startswith("events:"))
     batch = event_view(raw, keep=("tenant", "stream")).select(*WAREHOUSE_COLUMNS)
-    return sync_ops.new_rows(batch, table(spark, folder, "warehouse_events"), EVENT_KEYS).select(*WAREHOUSE_COLUMNS)
+    target = Warehouse(spark, target_path or seeded_warehouse(spark, folder), EVENT_KEYS).open()
+    return new_rows(batch, target.rows(), list(EVENT_KEYS)).select(*WAREHOUSE_COLUMNS)
 
 
 def row_size_profile(spark: SparkSession, folder: str, sample_size: int = 10) -> DataFrame:
@@ -185,25 +175,29 @@ def sync_all_configs(spark: SparkSession, folder: str, ticks: tuple[dt.datetime,
     configs = table(spark, folder, "sync_configs").distinct().orderBy("config_name").collect()  # a handful of settings
     targets = targets or new_work_folder(spark, "warehouses")
     runs = sync_ops.RunLog(spark, runs_path or new_work_folder(spark, "sync-runs"))
-    if not sync_ops.path_exists(spark, f"{targets}/events"):
+    if not Warehouse(spark, f"{targets}/events", EVENT_KEYS).exists():
         seeded_warehouse(spark, folder, f"{targets}/events")
     done = []
     for tick in ticks:
         for cfg in configs:
             name, source, enabled = cfg["config_name"], cfg["source"], bool(cfg["enabled"])
             checkpoint = runs.last_checkpoint(name) or cfg["checkpoint"]
+            place = SOURCE_TABLES.get(source, "events")
+
+            def seen(cfg=cfg, place=place, tick=tick) -> DataFrame:
+                if place == "events":
+                    return source_events(spark, folder).where(F.col("id_ms") < int(tick.timestamp() * 1000))
+                return table(spark, folder, place).where(F.col(cfg["creation_key"]) < F.lit(tick))
+
+            has_source = source == EVENT_CONFIG or source in SOURCE_TABLES
+            start = (spark, seen, f"{targets}/{place}", runs, name, checkpoint)
             try:
-                if source == EVENT_CONFIG:
-                    seen = source_events(spark, folder).where(F.col("id_ms") < int(tick.timestamp() * 1000))
-                    result = sync_ops.sync_events(spark, seen, f"{targets}/events", runs, name, checkpoint, enabled)
-                elif source in SOURCE_TABLES:
-                    seen = table(spark, folder, SOURCE_TABLES[source]).where(F.col(cfg["creation_key"]) < F.lit(tick))
-                    result = sync_ops.sync_table(spark, seen, f"{targets}/{SOURCE_TABLES[source]}", runs, name, checkpoint,
-                                                 cfg["creation_key"], cfg["primary_key"], enabled)
+                if place == "events":
+                    result = sync_ops.sync_events(*start, enabled=enabled and has_source)
                 else:
-                    result = runs.skip(name, checkpoint)
+                    result = sync_ops.sync_table(*start, cfg["creation_key"], cfg["primary_key"], enabled=enabled)
             except Exception:  # recorded by the sync itself
-                result = sync_ops.SyncResult("Failed", 0, 0, 0, checkpoint, None)
+                result = sync_ops.SyncResult("Failed", 0, 0, 0, checkpoint, "")
             done.append((tick, name, result.status, result.read, result.inserted, result.skipped, result.checkpoint))
     return spark.createDataFrame(done, "tick timestamp, config_name string, status string, read bigint, inserted bigint, "
                                        "skipped bigint, checkpoint string")
@@ -237,3 +231,34 @@ def warehouse_repair(spark: SparkSession, folder: str, target: str | None = None
     after = spark.read.schema(before.schema).parquet(f"{target}/events")
     repair.repair_report(before, after).write.parquet(f"{target}/report")
     return after
+
+
+def sync_lookback(spark: SparkSession, folder: str, ticks: tuple[dt.datetime, ...] = NOON_TICKS,
+                  lookback: dt.timedelta = dt.timedelta(days=1), target: str | None = None,
+                  runs_path: str | None = None) -> DataFrame:
+    """A recurring load of site_records that also catches rows committed late; when each row was loaded, and whether late.
+
+    A tick sees the rows committed (`modified`) before it.  It reads again what was created up to `lookback`
+    before its checkpoint, so a row that shows up late within that span is loaded once, by the next tick.
+    """
+    source = table(spark, folder, "site_records")
+    warehouse = Warehouse(spark, target or new_work_folder(spark, "site-records"))
+    runs = sync_ops.RunLog(spark, runs_path or new_work_folder(spark, "sync-runs"))
+    order = sync_ops.table_order("creation", "name")
+    checkpoint = runs.last_checkpoint(TABLE_CONFIG)
+    loads = []
+    for tick in ticks:
+        result = sync_ops.load_increment(warehouse, lambda tick=tick: source.where(F.col("modified") < F.lit(tick)), order, runs,
+                                         TABLE_CONFIG, checkpoint, lookback=lookback)
+        stored = sync_ops.parse_table_checkpoint(checkpoint)
+        loads.append((result.load, tick, stored and stored.cursor, stored and stored.key))
+        checkpoint = result.checkpoint
+    times = spark.createDataFrame(loads, "load string, loaded_at timestamp, reached timestamp, reached_name string")
+    if not warehouse.exists():
+        warehouse.create(source)
+    behind = (F.col("creation") < F.col("reached")) | (
+        (F.col("creation") == F.col("reached")) & (F.col("name") <= F.col("reached_name")))
+    loaded = warehouse.with_loads().join(F.broadcast(times), "load").select(
+        "name", "loaded_at", F.coalesce(behind, F.lit(False)).alias("late"))
+    return source.select("name", "creation", "modified").join(loaded, "name", "left").select(
+        "name", "creation", "modified", "loaded_at", F.coalesce("late", F.lit(False)).alias("late"))

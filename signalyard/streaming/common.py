@@ -34,6 +34,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def query_id(spark: SparkSession) -> str:
+    """Inside a micro-batch: the id of its query, which stays with the checkpoint folder over restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an availableNow query to finish, raising its error if it failed."""
     query.awaitTermination()

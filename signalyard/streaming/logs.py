@@ -8,19 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.ids import id_after, id_ms, id_seq, parse_id
+from signalyard.functions.ids import id_ms, id_seq
 from signalyard.functions.sizes import entry_bytes
 from signalyard.operators import sync as sync_ops
 from signalyard.operators.eventlog import ENTRY_KEY, event_view
 from signalyard.operators.ingest import REQUIRED_FIELDS, missing_error, missing_fields
 from signalyard.sources.tables import SCHEMAS
-from signalyard.streaming.common import read_or_empty, run_available, write_epoch
+from signalyard.streaming.common import query_id, read_or_empty, run_available, write_epoch
 
 SEEN_SCHEMA = "tenant string, stream string, entry_id string, hour timestamp, size_bytes bigint"
-WAREHOUSE_COLUMNS = [
-    "name", "event_name", "captured_at", "properties", "site", "user", "app",
-    "received_at", "creation", "modified", "tenant", "stream",
-]
 
 
 def entry_stream(spark: SparkSession, entries_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -199,29 +195,21 @@ def start_sync(
     """Recurring log-to-warehouse load driven by arriving log entries.
 
     Each micro-batch takes the stream's entries after the configured
-    checkpoint, drops keys already in the target (earlier micro-batches, a
-    replay of this one, or rows loaded before) and appends the rest, then
-    records a run row with its counts.
+    checkpoint, drops keys already in the target (from earlier micro-batches, or
+    loaded before) and writes the rest, then records a run with its counts.
+
+    Rows and record are written under the query's id and the micro-batch's
+    number.  A micro-batch that is run again after a failure replaces both, so each
+    key stays once in the target and each micro-batch keeps one record.
     """
-    bound = parse_id(checkpoint_id)
+    target = sync_ops.Warehouse(spark, target_path, ("tenant", "stream", "name"))
 
     def each(batch: DataFrame, epoch: int) -> None:
-        started = sync_ops.utc_now()
         entries = batch.where((F.col("tenant") == tenant) & (F.col("stream") == stream)).dropDuplicates(ENTRY_KEY)
         entries = entries.withColumn("id_ms", id_ms("entry_id")).withColumn("id_seq", id_seq("entry_id"))
-        events = event_view(entries.where(id_after("id_ms", "id_seq", bound)), keep=("tenant", "stream", "id_ms", "id_seq"))
-        read, top = sync_ops.batch_bounds(events, ["id_ms", "id_seq"])
-        inserted = 0
-        if read:
-            target = sync_ops.ensure_target(spark, target_path, events.select(*WAREHOUSE_COLUMNS))
-            fresh = sync_ops.new_rows(events, target, ["tenant", "stream", "name"])
-            inserted = sync_ops.append_by_name(fresh, target, target_path)
-        runs.record([{
-            "run_id": epoch, "config": config, "status": "Completed" if read else "Skipped", "batch_id": 0,
-            "batch_count": read, "inserted": inserted, "skipped": read - inserted,
-            "checkpoint": f"{top['id_ms']}-{top['id_seq']}" if top else None,
-            "started_at": started, "ended_at": sync_ops.utc_now(), "batch_size": read,
-        }])
+        events = event_view(entries, keep=("tenant", "stream", "id_ms", "id_seq"))
+        sync_ops.load_increment(target, lambda: events, sync_ops.log_order(), runs, config, checkpoint_id,
+                                load=f"{query_id(spark)}-{epoch}")
 
     return _start(entry_stream(spark, entries_dir, files_per_trigger), each, checkpoint, available_now)
 
