@@ -27,6 +27,11 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partitions: tuple[str, ...
     )
 
 
+def read_epoch(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
+    """What one micro-batch wrote; the other ones' files aren't even listed."""
+    return read_or_empty(spark, f"{path}/batch_id={epoch}", schema)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table written by earlier micro-batches, or an empty frame before the first one."""
     if not table_exists(spark, path):

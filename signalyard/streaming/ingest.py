@@ -1,16 +1,18 @@
 """Continuous ingest of landed single and bulk requests into the event log.
 
 Both landing folders are read as file streams with fixed schemas and unioned
-into one request shape.  Each micro-batch drops requests already ingested by
-an earlier micro-batch (a request may land twice), validates and normalises
-the rest, appends accepted events to the log and writes every row, with its
-entry id or error, to the outcomes table (rejected rows form the rejects).
-
-Ids are arrival-based and independent of micro-batch order: id_ms is the
-arrival millisecond and id_seq = microsecond-within-ms * 100,000 + a
-sequence among rows of that microsecond, continuing after rows already
-stored there.  So ids are unique and increase with received_at even when
-requests land late, in any micro-batch.
+into one request shape.  A request may land twice: Spark's state store keeps the
+numbers of the requests seen, by key, so a repeat is dropped in whatever
+micro-batch and after whatever restart it comes.  Each micro-batch validates and
+normalises the rest, appends accepted events to the log and writes every row,
+with its entry id or error, to the outcomes table (rejected rows form the rejects).
+No micro-batch reads what earlier ones wrote, so its work follows its own size.
+
+Ids are arrival-based: id_ms is the arrival millisecond, and id_seq is made of the
+microsecond within it, the micro-batch's number and a sequence among the
+micro-batch's rows of that microsecond.  So ids are unique and increase with
+received_at even when requests land late.  They rest on the checkpoint folder:
+a stream that is begun anew there needs a new `stream` name.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ from signalyard.operators import ingest as ops
 from signalyard.operators.eventlog import EventLog
 from signalyard.plans.ingest import to_log_rows
 from signalyard.sources.tables import SCHEMAS
-from signalyard.streaming.common import read_or_empty, run_available, write_epoch
+from signalyard.streaming.common import read_epoch, run_available, write_epoch
 
-SLOT = 1 << 50  # ids kept for each arrival microsecond, more than any log holds
+EPOCH_BITS, SEQUENCE_BITS = 26, 27  # beside 10 bits for the microsecond: 67 million micro-batches, 134 million rows each
 
 OUTCOME_SCHEMA = (
     "endpoint string, request_id bigint, pos int, accepted boolean, error string, event_name string, "
@@ -52,52 +54,40 @@ def landed_stream(spark: SparkSession, single_dir: str, bulk_dir: str, files_per
     return single.unionByName(bulk)
 
 
-def stamp_streaming_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Order-independent ids for accepted rows of one micro-batch (see module notes)."""
+def stamp_streaming_ids(rows: DataFrame, epoch: int) -> DataFrame:
+    """Entry ids for the accepted rows of one micro-batch (see module notes)."""
     micros = F.unix_micros("received_at")
-    keyed = rows.withColumn("id_ms", F.floor(micros / F.lit(1000)).cast("bigint")).withColumn(
-        "slot", (micros % F.lit(1000)).cast("bigint")
+    same_time = Window.partitionBy("id_ms", "slot").orderBy("request_id", "pos", "endpoint")
+    slot = (F.col("slot") * (1 << EPOCH_BITS) + epoch) * (1 << SEQUENCE_BITS)
+    return (
+        rows.withColumn("id_ms", F.floor(micros / F.lit(1000)).cast("bigint"))
+        .withColumn("slot", F.pmod(micros, F.lit(1000)))
+        .withColumn("id_seq", slot + F.row_number().over(same_time) - 1)
+        .drop("slot")
+        .withColumn("entry_id", entry_id("id_ms", "id_seq"))
     )
-    used = (
-        stored.where(F.col("entry_id").isNotNull())
-        .select("id_ms", F.floor(F.col("id_seq") / F.lit(SLOT)).cast("bigint").alias("slot"), "id_seq")
-        .join(keyed.select("id_ms", "slot").distinct(), ["id_ms", "slot"], "left_semi")
-        .groupBy("id_ms", "slot")
-        .agg(F.max(F.col("id_seq") % F.lit(SLOT)).alias("top"))
-    )
-    w = Window.partitionBy("id_ms", "slot").orderBy("received_at", "request_id", "pos", "endpoint")
-    stamped = keyed.join(used, ["id_ms", "slot"], "left").withColumn(
-        "id_seq",
-        F.col("slot") * F.lit(SLOT) + F.coalesce(F.col("top") + 1, F.lit(0)) + F.row_number().over(w) - 1,
-    )
-    return stamped.drop("slot", "top").withColumn("entry_id", entry_id("id_ms", "id_seq"))
 
 
 def process_batch(
-    spark: SparkSession, batch: DataFrame, epoch: int, outcomes_path: str, log: EventLog,
+    spark: SparkSession, fresh: DataFrame, epoch: int, outcomes_path: str, log: EventLog,
     tenant: str, stream: str, zone: str,
 ) -> None:
-    stored = read_or_empty(spark, outcomes_path, OUTCOME_SCHEMA + ", batch_id bigint")
-    earlier = stored.where(F.col("batch_id") < F.lit(epoch))
-    fresh = batch.dropDuplicates(["endpoint", "request_id"]).join(
-        earlier.select("endpoint", "request_id").distinct(), ["endpoint", "request_id"], "left_anti"
-    )
+    """Validate, store and log the requests of one micro-batch, each new and there once."""
     single = ops.ingest_single(fresh.where(F.col("endpoint") == "single").drop("endpoint", "events"), zone)
     single = single.withColumn("endpoint", F.lit("single")).withColumn("pos", F.lit(0))
     bulk = ops.split_bulk(fresh.where(F.col("endpoint") == "bulk").select("request_id", "client", "received_at", "events"), zone)
     bulk = bulk.withColumn("endpoint", F.lit("bulk"))
     cols = ["endpoint", "request_id", "pos", "accepted", "error", *ops.EVENT_COLUMNS, "received_at"]
     rows = single.select(*cols).unionByName(bulk.select(*cols))
-    good = stamp_streaming_ids(rows.where("accepted"), earlier)
+    good = stamp_streaming_ids(rows.where("accepted"), epoch)
     bad = rows.where(~F.col("accepted")).select(
         *cols, F.lit(None).cast("string").alias("entry_id"),
         F.lit(None).cast("bigint").alias("id_ms"), F.lit(None).cast("bigint").alias("id_seq"),
     )
     result = good.select(*cols, "entry_id", "id_ms", "id_seq").unionByName(bad)
     write_epoch(result, outcomes_path, epoch)
-    written = spark.read.schema(OUTCOME_SCHEMA + ", batch_id bigint").parquet(outcomes_path).where((F.col("batch_id") == epoch) & F.col("accepted"))
-    entries = written.withColumn("tenant", F.lit(tenant)).withColumn("stream", F.lit(stream))
-    log.append(to_log_rows(entries), epoch)
+    entries = read_epoch(spark, outcomes_path, epoch, OUTCOME_SCHEMA).where("accepted")
+    log.append(to_log_rows(entries.withColumn("tenant", F.lit(tenant)).withColumn("stream", F.lit(stream))), epoch)
 
 
 def start_ingest(
@@ -115,7 +105,7 @@ def start_ingest(
 ):
     """Start (or resume from `checkpoint`) the continuous ingest; returns the StreamingQuery."""
     log = EventLog(spark, log_path)
-    source = landed_stream(spark, single_dir, bulk_dir, files_per_trigger)
+    source = landed_stream(spark, single_dir, bulk_dir, files_per_trigger).dropDuplicates(["endpoint", "request_id"])
 
     def each(batch: DataFrame, epoch: int) -> None:
         process_batch(spark, batch, epoch, outcomes_path, log, tenant, stream, zone)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.ids import id_ms, id_seq
 from signalyard.functions.sizes import size_label
 from signalyard.functions.times import parse_client_time
-from signalyard.operators import applog, ingest, sync
+from signalyard.operators import applog, ingest, sync, warehouse
 from signalyard.operators.eventlog import EventLog, distinct_entries, event_view, pack_rows, scan_since
 
 UTC = dt.timezone.utc
@@ -119,7 +119,7 @@ def test_bulk_bodies(spark):
 def test_anti_join_keeps_duplicates_and_null_keys(spark):
     batch = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k bigint")
     target = spark.createDataFrame([(1,), (None,)], "k bigint")
-    got = sorted((r["k"] is None, r["k"] or 0) for r in sync.new_rows(batch, target, ["k"]).collect())
+    got = sorted((r["k"] is None, r["k"] or 0) for r in warehouse.new_rows(batch, target, ["k"]).collect())
     assert got == [(False, 2), (False, 2), (True, 0)]
 
 
