@@ -4,10 +4,14 @@ The log is a Parquet table partitioned by `tenant, stream, batch_id` with one
 row per entry: `entry_id` ('<ms>-<seq>'), its numeric parts, the entry's
 fields as a `map<string,string>` and, for entries written by ingest, the
 request they came from.  Appends write a new `batch_id` partition with dynamic
-overwrite, so replaying a batch replaces itself.  Deletes and trims stage the
-surviving rows and overwrite only the affected stream with a static partition
-overwrite, which also removes partitions left empty; other streams' files are
-never touched.
+overwrite, so replaying a batch replaces itself, and store the batch's figures (entries,
+bytes, least and greatest id).
+
+Entries are removed by marks that readers apply: deleted ids, and for each stream a
+floor below which nothing is kept.  So neither a delete nor a trim rewrites a
+stream.  A trim finds its floors from the figures and the newest batches, for all
+streams in one job, and empties the batches that lie below them whole.
+`merge_removed` rewrites the streams that still hold marked rows, when it suits.
 
 Readers de-duplicate entries (a replayed landing leaves identical copies) and
 order by the numeric id pair.
@@ -16,18 +20,22 @@ order by the numeric id pair.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalyard.functions.ids import entry_id, id_after, id_at_or_after, id_at_or_before, id_ms, id_seq
+from signalyard.functions.ids import entry_id, id_after, id_at_or_after, id_at_or_before, id_ms, id_seq, parse_id
+from signalyard.functions.sizes import entry_bytes
 from signalyard.functions.text import as_text
 from signalyard.functions.times import with_client_time
 from signalyard.operators.ordering import global_rank, id_bucket, newest_per_stream
 from signalyard.session import new_work_folder, table_exists
 
-ENTRY_KEY = ["tenant", "stream", "entry_id"]
+STREAM_KEY = ["tenant", "stream"]
+ENTRY_KEY = [*STREAM_KEY, "entry_id"]
 EVENT_TEXT_FIELDS = ["event_name", "site", "app", "user", "properties"]
 EVENT_VIEW = [
     "name", "event_name", "captured_at", "properties", "site", "user", "app",
@@ -167,24 +175,11 @@ def list_streams(entries: DataFrame, tenant: str) -> DataFrame:
     )
 
 
-def retained(entries: DataFrame, n: int | None = None, protect: dict[tuple[str, str], str] | None = None) -> DataFrame:
-    """Entries kept by exact retention: each stream's n greatest ids, plus ids after a protect checkpoint."""
-    from signalyard.functions.ids import parse_id
-
-    limit = n or DEFAULT_MAX_LENGTH
-    newest = newest_per_stream(entries, limit).drop("recency")
-    if not protect:
-        return newest
-    guard = None
-    for (tenant, stream), checkpoint in protect.items():
-        cond = (
-            (F.col("tenant") == F.lit(tenant))
-            & (F.col("stream") == F.lit(stream))
-            & id_after("id_ms", "id_seq", parse_id(checkpoint))
-        )
-        guard = cond if guard is None else guard | cond
-    protected = entries.where(guard)
-    return newest.unionByName(protected).dropDuplicates(ENTRY_KEY)
+MARK_SCHEMA = "tenant string, stream string, id_ms bigint, id_seq bigint"
+FIGURE_SCHEMA = (
+    "tenant string, stream string, entries bigint, size_bytes bigint, least struct<id_ms:bigint,id_seq:bigint>, "
+    "greatest struct<id_ms:bigint,id_seq:bigint>, batch_id bigint"
+)
 
 
 class EventLog:
@@ -198,12 +193,39 @@ class EventLog:
     def exists(self) -> bool:
         return table_exists(self.spark, self.path)
 
-    def raw(self) -> DataFrame:
+    def _side_table(self, name: str, schema: str) -> DataFrame:
+        """One of the small tables beside the entries; readers of `path` don't see them."""
+        path = f"{self.path}/_{name}"
+        if not table_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def stored(self) -> DataFrame:
+        """All rows in the log's files, removed ones included."""
         cols = ", ".join(f"{n} {t}" for n, t in LOG_COLUMNS + LOG_PARTITIONS)
         if not self.exists():
             return self.spark.createDataFrame([], cols)
         return self.spark.read.schema(cols).parquet(self.path)
 
+    def floors(self) -> DataFrame:
+        """Per trimmed stream, the least id that is kept."""
+        marks = self._side_table("floors", MARK_SCHEMA).groupBy(*STREAM_KEY)
+        return marks.agg(F.max(F.struct("id_ms", "id_seq")).alias("floor"))
+
+    def raw(self) -> DataFrame:
+        """The rows that were not removed."""
+        rows = self.stored()
+        if table_exists(self.spark, f"{self.path}/_floors"):
+            above = F.col("floor").isNull() | (F.struct("id_ms", "id_seq") >= F.col("floor"))
+            rows = rows.join(self.floors(), STREAM_KEY, "left").where(above).select(*rows.columns)
+        if table_exists(self.spark, f"{self.path}/_deleted"):
+            rows = rows.join(self._side_table("deleted", MARK_SCHEMA), [*STREAM_KEY, "id_ms", "id_seq"], "left_anti").select(*rows.columns)
+        return rows
+
+    def figures(self) -> DataFrame:
+        """Per stream and batch: entries, size_bytes, least and greatest id, as appended."""
+        return self._side_table("figures", FIGURE_SCHEMA)
+
     def entries(self) -> DataFrame:
         """Distinct entries as (tenant, stream, entry_id, data, id_ms, id_seq)."""
         return self.raw().select("tenant", "stream", "entry_id", "data", "id_ms", "id_seq").dropDuplicates(ENTRY_KEY)
@@ -212,9 +234,10 @@ class EventLog:
         """Greatest id of a stream that comes before batch `batch_id`; one row at a time reaches the driver.
 
         A batch that is in the log already was stamped after what lies below its
-        first id, so a replay starts from the same place.
+        first id, so a replay starts from the same place.  Removed entries count,
+        so their ids are never given again.
         """
-        rows, place = stream_of(self.raw(), tenant, stream), F.struct("id_ms", "id_seq")
+        rows, place = stream_of(self.stored(), tenant, stream), F.struct("id_ms", "id_seq")
         if batch_id is not None:
             own = F.col("batch_id") == F.lit(batch_id)
             first = rows.where(own).agg(F.min(place).alias("m")).first()["m"]
@@ -246,11 +269,34 @@ class EventLog:
             .partitionBy(*[n for n, _ in LOG_PARTITIONS])
             .parquet(self.path)
         )
+        written = self.stored().where(F.col("batch_id") == batch_id)
+        place = F.struct("id_ms", "id_seq")
+        figures = written.groupBy(*STREAM_KEY, "batch_id").agg(
+            F.count(F.lit(1)).alias("entries"), F.sum(entry_bytes("data")).alias("size_bytes"),
+            F.min(place).alias("least"), F.max(place).alias("greatest"))
+        figures.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id").parquet(f"{self.path}/_figures")
 
     def import_entries(self, raw: DataFrame, batch_id: int = 0) -> None:
         """Load a (tenant, stream, entry_id, data) dump into the log layout, copies collapsed."""
         self.append(distinct_entries(raw), batch_id)
 
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """The log as a table whose partitions a statement can replace one by one, emptied ones included."""
+        spark, table = self.spark, f"signalyard_log_{uuid.uuid4().hex[:12]}"
+        cols = ", ".join(f"{n} {t}" for n, t in LOG_COLUMNS + LOG_PARTITIONS)
+        location = self.path.replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (tenant, stream, batch_id) "
+            f"LOCATION '{location}' OPTIONS (partitionOverwriteMode 'static')"
+        )
+        try:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            yield table
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def _overwrite_stream(self, tenant: str, stream: str, survivors: DataFrame | None) -> None:
         """Replace one stream's partitions by `survivors` (None drops the stream).
 
@@ -260,7 +306,6 @@ class EventLog:
         empty, and leaves other streams alone.
         """
         spark = self.spark
-        table = f"signalyard_log_{uuid.uuid4().hex[:12]}"
         source = f"signalyard_keep_{uuid.uuid4().hex[:12]}"
         if survivors is not None:
             staged = new_work_folder(spark, "log-stage")
@@ -270,45 +315,87 @@ class EventLog:
         else:
             empty = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t in LOG_COLUMNS) + ", CAST(NULL AS bigint) AS batch_id"
             select = f"SELECT {empty} WHERE false"
-        cols = ", ".join(f"{n} {t}" for n, t in LOG_COLUMNS + LOG_PARTITIONS)
-        location = self.path.replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (tenant, stream, batch_id) "
-            f"LOCATION '{location}' OPTIONS (partitionOverwriteMode 'static')"
-        )
-        try:
-            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        with self._as_table() as table:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (tenant = :tenant, stream = :stream, batch_id) {select}",
                 args={"tenant": tenant, "stream": stream},
             )
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.catalog.dropTempView(source)
+        spark.catalog.dropTempView(source)
 
-    def _stream_rows(self, tenant: str, stream: str) -> DataFrame:
-        return stream_of(self.raw(), tenant, stream).dropDuplicates(ENTRY_KEY)
+    def _mark(self, name: str, marks: DataFrame) -> None:
+        marks.select(*[c.split()[0] for c in MARK_SCHEMA.split(", ")]).write.mode("append").parquet(f"{self.path}/_{name}")
 
     def delete(self, tenant: str, stream: str, ids: DataFrame) -> None:
-        """Remove entries by id (ids: id_ms, id_seq); unknown ids are ignored."""
+        """Remove entries by id (ids: id_ms, id_seq); unknown ids are ignored, and no entry is rewritten."""
         wanted = ids.select("id_ms", "id_seq").dropDuplicates()
-        survivors = self._stream_rows(tenant, stream).join(wanted, ["id_ms", "id_seq"], "left_anti")
-        self._overwrite_stream(tenant, stream, survivors)
+        found = stream_of(self.raw(), tenant, stream).select(*STREAM_KEY, "id_ms", "id_seq").join(
+            wanted, ["id_ms", "id_seq"], "left_semi").distinct()
+        self._mark("deleted", found)
 
     def drop_stream(self, tenant: str, stream: str) -> None:
         """Remove every entry of one stream; other streams are untouched."""
         self._overwrite_stream(tenant, stream, None)
 
+    def _cut_offs(self, rows: DataFrame, n: int) -> DataFrame:
+        """Per stream the id of its n-th newest entry; streams with fewer have none."""
+        newest = newest_per_stream(rows.dropDuplicates(ENTRY_KEY), n)
+        return newest.where(F.col("recency") == n).select(*STREAM_KEY, F.struct("id_ms", "id_seq").alias("floor"))
+
     def trim(self, n: int | None = None, protect: dict[tuple[str, str], str] | None = None) -> list[tuple[str, str]]:
-        """Exact retention; rewrites only streams that lose entries and returns them."""
-        rows = self.raw().dropDuplicates(ENTRY_KEY)
-        keep = retained(rows, n, protect)
-        lengths = rows.groupBy("tenant", "stream").agg(F.count(F.lit(1)).alias("length"))
-        kept = keep.groupBy("tenant", "stream").agg(F.count(F.lit(1)).alias("kept"))
-        changed = lengths.join(kept, ["tenant", "stream"], "left").where(
-            F.coalesce(F.col("kept"), F.lit(0)) < F.col("length")
-        )
-        streams = [(r["tenant"], r["stream"]) for r in changed.select("tenant", "stream").collect()]
+        """Exact retention of the n newest entries per stream; returns the streams that lost entries.
+
+        Batches that surely hold a stream's n newest entries are known from the
+        figures, so older ones aren't read.  `protect` keeps what follows a checkpoint.
+        """
+        n = n or DEFAULT_MAX_LENGTH
+        rows, figures = self.raw(), self.figures()
+        deleted = self._side_table("deleted", MARK_SCHEMA).groupBy(*STREAM_KEY).agg(F.count(F.lit(1)).alias("gone"))
+        newer = Window.partitionBy(*STREAM_KEY).orderBy(F.desc("least"))
+        enough = F.sum("entries").over(newer) - F.coalesce("gone", F.lit(0)) >= n
+        reach = figures.join(deleted, STREAM_KEY, "left").withColumn("enough", enough).where("enough").groupBy(
+            *STREAM_KEY).agg(F.max("least").alias("reach"))
+        near = figures.join(reach, STREAM_KEY).where("greatest >= reach").select(*STREAM_KEY, "batch_id")
+        cuts = self._cut_offs(rows.join(near, [*STREAM_KEY, "batch_id"]), n)
+        # entries that lie in two batches count twice in the figures, and leave fewer than n
+        short = reach.join(cuts, STREAM_KEY, "left_anti")
+        if not short.isEmpty():
+            cuts = cuts.unionByName(self._cut_offs(rows.join(short, STREAM_KEY, "left_semi"), n))
+        if protect:
+            places = [(*stream, *parse_id(checkpoint)) for stream, checkpoint in protect.items()]
+            guarded = self.spark.createDataFrame(places, MARK_SCHEMA).select(
+                *STREAM_KEY, F.struct("id_ms", (F.col("id_seq") + 1).alias("id_seq")).alias("guard"))
+            cuts = cuts.join(guarded, STREAM_KEY, "left").select(*STREAM_KEY, F.least("floor", "guard").alias("floor"))
+        # a stream loses entries when something it still holds lies below its new floor
+        lowest = rows.groupBy(*STREAM_KEY).agg(F.min(F.struct("id_ms", "id_seq")).alias("lowest"))
+        losing = cuts.join(lowest, STREAM_KEY).where("lowest < floor").select(*STREAM_KEY, "floor.*")
+        streams = {(r["tenant"], r["stream"]): (r["id_ms"], r["id_seq"]) for r in losing.collect()}  # one row a stream
+        if streams:
+            self._mark("floors", self.spark.createDataFrame([(*k, *v) for k, v in streams.items()], MARK_SCHEMA))
+            self._empty_batches_below_floors()
+        return sorted(streams)
+
+    def _empty_batches_below_floors(self) -> None:
+        """Empty the batches of which no entry is kept; their rows aren't read."""
+        held = self.stored().select(*STREAM_KEY, "batch_id").distinct()
+        below = self.figures().join(self.floors(), STREAM_KEY).where("greatest < floor").join(
+            held, [*STREAM_KEY, "batch_id"], "left_semi").select(*STREAM_KEY, "batch_id")
+        empty = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t in LOG_COLUMNS)
+        with self._as_table() as table:
+            for batch in below.collect():  # partition names
+                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (tenant = :tenant, stream = :stream, "
+                               f"batch_id = {batch['batch_id']}) SELECT {empty} WHERE false",
+                               args={"tenant": batch["tenant"], "stream": batch["stream"]})
+
+    def merge_removed(self) -> list[tuple[str, str]]:
+        """Rewrite the streams that hold removed entries without them; returns those streams.
+
+        The marks stay, as they are small and keep a replayed batch from bringing entries back.
+        """
+        stored = self.stored().select(*STREAM_KEY, "id_ms", "id_seq")
+        below = stored.join(self.floors(), STREAM_KEY).where(F.struct("id_ms", "id_seq") < F.col("floor"))
+        deleted = stored.join(self._side_table("deleted", MARK_SCHEMA), [*STREAM_KEY, "id_ms", "id_seq"], "left_semi")
+        holding = below.select(*STREAM_KEY).unionByName(deleted.select(*STREAM_KEY)).distinct().collect()  # stream names
+        streams = sorted((r["tenant"], r["stream"]) for r in holding)
         for tenant, stream in streams:
-            self._overwrite_stream(tenant, stream, stream_of(keep, tenant, stream))
+            self._overwrite_stream(tenant, stream, stream_of(self.raw(), tenant, stream).dropDuplicates(ENTRY_KEY))
         return streams
