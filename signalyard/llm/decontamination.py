@@ -106,10 +106,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     grouped = staged(matches.groupBy("key", "hash").agg(
         F.collect_list(F.when(F.size("starts") > 0, per_item)).alias("found"),
         F.count_distinct("item").alias("n_near")), "matches")
-    rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"),
-                            words_of(F.col(f"`{text}`")).alias("words"))
-    joined = rows.join(grouped, F.col(f"row.`{key}`").eqNullSafe(F.col("key"))
-                       & (F.xxhash64(F.col(f"row.`{text}`")) == F.col("hash")), "left")
+    rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"))
+    # texts move once, whatever the number of matches; they are split into words where they arrive
+    joined = rows.join(grouped.hint("merge"), F.col(f"row.`{key}`").eqNullSafe(F.col("key"))
+                       & (F.xxhash64(F.col(f"row.`{text}`")) == F.col("hash")), "left").withColumn(
+        "words", words_of(F.col(f"row.`{text}`")))
     placed = F.flatten(F.transform("found", lambda m: F.transform(m["starts"], lambda s: F.struct(
         m["item"].alias("item"), m["item_words"].alias("item_words"), s.alias("start")))))
     hits = F.transform(placed, lambda m: F.struct(m["item"].alias("item"), _covered(F.col("words"), m).alias("places")))

@@ -53,7 +53,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words that lie in benchmark passages, and a digest of the items found."""
-    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.contamination(documents, _table(spark, folder, "benchmark"))
     return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near")
 
