@@ -31,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from signalyard.llm.bloom_lm import pieces
 from signalyard.llm.staging import staged
 from signalyard.llm.vocabulary import Vocabulary
 
 CHUNK_CHARS = 65_536
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
+ROWS_AT_ONCE = 256
 NEVER = float("-inf")
 
 
@@ -189,7 +191,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(shared.value)
-        for batch in batches:
+        for batch in pieces(batches, 1):
             ids = [None if v is None else model.encode(v) for v in (v.as_py() for v in batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(ids)], names=["key", "ids"])
 
@@ -252,7 +254,7 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str =
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spell = shared.value.__getitem__
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             found = [None if v is None else b"".join(map(spell, v.tolist()))[1:].decode()
                      for v in _int_rows(batch.column(names.index(ids)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=names)
