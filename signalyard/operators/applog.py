@@ -3,7 +3,8 @@
 Each file is read whole (one row per file, so files are processed in
 parallel), decoded as UTF-8 with U+FFFD for invalid bytes and split into
 numbered lines.  A header line starts an entry; following lines continue its
-message.  Entries are numbered from 0 per file.
+message.  Entries are numbered from 0 per file, and are put together within the
+file's row, so no line is exchanged between tasks.
 
 Default mode: a header starts with 'YYYY-MM-DD HH:MM:SS[,mmm]' and at least one
 more token, one trailing '\\r' per line is removed, the empty piece after a
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import ast
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,24 +42,24 @@ TOKENS = r"(?s)^(\S+)\s+(\S+)(?:\s+(\S+))?(?:\s+(.*))?\z"
 FROM_THIRD = r"(?s)^\S+\s+\S+\s+(.*)\z"
 
 
-def file_lines(files: DataFrame, lenient: bool = False) -> DataFrame:
-    """(path, modified_at, line_no, line) for every line of every file."""
+def _lines(lenient: bool) -> F.Column:
+    """A file's lines as an array."""
     content = F.col("content")
     if lenient:
         longer = F.col("length") > F.lit(TAIL_BYTES)
         tail = F.when(longer, F.substring(content, -TAIL_BYTES, TAIL_BYTES)).otherwise(content)
         text = F.make_valid_utf8(tail.cast("string"))
         pieces = F.split(text, "\n")
-        pieces = F.when(longer, F.slice(pieces, 2, F.size(pieces))).otherwise(pieces)
-    else:
-        text = F.make_valid_utf8(content.cast("string"))
-        pieces = F.split(text, "\n")
-        # the empty piece after a final newline is not a line
-        pieces = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    lines = files.select("path", "modified_at", F.posexplode(pieces).alias("line_no", "line"))
-    if not lenient:
-        lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    return lines
+        return F.when(longer, F.slice(pieces, 2, F.size(pieces))).otherwise(pieces)
+    text = F.make_valid_utf8(content.cast("string"))
+    # the empty piece after a final newline is not a line, and each line may end in one \r
+    lines = F.split(F.regexp_replace(F.regexp_replace(text, r"\n\z", ""), r"\r(?=\n|\z)", ""), "\n")
+    return F.when(F.length(content) > 0, lines).otherwise(F.array().cast("array<string>"))
+
+
+def file_lines(files: DataFrame, lenient: bool = False) -> DataFrame:
+    """(path, modified_at, line_no, line) for every line of every file."""
+    return files.select("path", "modified_at", F.posexplode(_lines(lenient)).alias("line_no", "line"))
 
 
 def parse_header(stripped: F.Column) -> tuple[F.Column, F.Column, F.Column]:
@@ -71,48 +73,41 @@ def parse_header(stripped: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     return F.concat_ws(" ", first, second), level, message
 
 
-def entries_from_lines(lines: DataFrame, lenient: bool = False, logger_name: str = LOGGER_NAME) -> DataFrame:
-    """Stitch numbered lines into entries (path, entry_no, timestamp, level, message)."""
-    stripped = F.regexp_replace("line", r"^\s+|\s+$", "")
-    if lenient:
-        is_header = F.size(F.split(stripped, r"\s+")) >= 3
-        is_header = is_header & (stripped != "")
-    else:
-        is_header = F.col("line").rlike(HEADER_PATTERN)
+def _entries(lines: F.Column, is_header: Callable[[F.Column], F.Column]) -> F.Column:
+    """A file's entries: their number, first line, and the lines that follow it (null if none)."""
+    def entry(all_lines: F.Column, starts: F.Column, k: F.Column) -> F.Column:
+        first = F.get(starts, k)
+        after = F.coalesce(F.get(starts, k + 1), F.size(all_lines)) - first - 1
+        rest = F.when(after > 0, F.array_join(F.slice(all_lines, first + 2, after), "\n"))
+        return F.struct(k.alias("entry_no"), F.get(all_lines, first).alias("first"), rest.alias("rest"))
+
+    # one-element arrays hold what is used for every entry, so it is worked out once a file
+    def stitched(all_lines: F.Column) -> F.Column:
+        places = F.filter(F.transform(all_lines, lambda line, i: F.when(is_header(line), i)), lambda i: i.isNotNull())
+        return F.transform(F.array(places), lambda starts: F.transform(starts, lambda _, k: entry(all_lines, starts, k)))[0]
+
+    return F.transform(F.array(lines), stitched)[0]
+
+
+def log_entries(files: DataFrame, lenient: bool = False, logger_name: str = LOGGER_NAME) -> DataFrame:
+    """Entries of every file; a missing or empty file gives none."""
+    def is_header(line: F.Column) -> F.Column:
+        if not lenient:
+            return line.rlike(HEADER_PATTERN)
+        return line.rlike(r"\S\s+\S+\s+\S")
+
+    entries = files.select("path", "modified_at", F.inline(_entries(_lines(lenient), is_header)))
+    stripped = F.regexp_replace("first", r"^\s+|\s+$", "")
     ts, level, message = parse_header(stripped)
     if lenient:
         chars = "".join(sorted(set(logger_name + " ")))
         message = F.ltrim(message, F.lit(chars))
     else:
         message = F.regexp_replace(message, r"^\Q" + logger_name + r"\E\s+", "")
-    marked = lines.select(
-        "path", "modified_at", "line_no", "line",
-        is_header.alias("is_header"),
-        F.when(is_header, ts).alias("timestamp"),
-        F.when(is_header, level).alias("level"),
-        F.when(is_header, message).otherwise(F.col("line")).alias("text"),
-    )
-    per_file = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = marked.withColumn("entry_no", (F.sum(F.col("is_header").cast("bigint")).over(per_file) - 1))
-    numbered = numbered.where(F.col("entry_no") >= 0)
-    grouped = numbered.groupBy("path", "entry_no").agg(
-        F.first("modified_at").alias("modified_at"),
-        F.max(F.when(F.col("is_header"), F.struct("timestamp", "level"))).alias("head"),
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
+    return entries.select(
+        "path", F.col("entry_no").cast("bigint").alias("entry_no"), ts.alias("timestamp"), level.alias("level"),
+        F.concat(message, F.coalesce(F.concat(F.lit("\n"), "rest"), F.lit(""))).alias("message"), "modified_at",
     )
-    return grouped.select(
-        "path",
-        F.col("entry_no").cast("bigint").alias("entry_no"),
-        F.col("head.timestamp").alias("timestamp"),
-        F.col("head.level").alias("level"),
-        F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("message"),
-        "modified_at",
-    )
-
-
-def log_entries(files: DataFrame, lenient: bool = False, logger_name: str = LOGGER_NAME) -> DataFrame:
-    """Entries of every file; a missing or empty file gives none."""
-    return entries_from_lines(file_lines(files, lenient), lenient, logger_name)
 
 
 def count_entries(entries: DataFrame, level: str | None = None) -> DataFrame:

@@ -268,14 +268,15 @@ def hourly_volume(entries: DataFrame) -> DataFrame:
 def volume_anomalies(entries: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Hours whose entry count departs from the stream's usual volume for that hour of day.
 
-    Each stream's hours, empty ones included between its first and last hour,
-    are compared with the median and the median absolute deviation of the
+    Each stream's hours, empty ones included from its first hour to the last one of
+    the whole log (so a stream that went silent shows), are compared with the median and the median absolute deviation of the
     same hour of day over the whole history (robust to the anomalies
     themselves).  score = 0.6745 * (entries - median) / MAD; |score| above the
     threshold is flagged, 'spike' or 'drop'.
     """
     hourly = hourly_volume(entries).drop("size_bytes")
-    span = hourly.groupBy(*STREAM).agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    span = hourly.groupBy(*STREAM).agg(F.min("hour").alias("lo"), F.max("hour").alias("last"))
+    span = span.withColumn("hi", F.max("last").over(Window.partitionBy()))  # one row a stream
     grid = span.select(*STREAM, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     full = grid.join(hourly, [*STREAM, "hour"], "left").withColumn("entries", F.coalesce("entries", F.lit(0)))
     full = full.withColumn("hour_of_day", F.hour("hour"))

@@ -124,7 +124,9 @@ def has_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     for cfg in configs:
         name, enabled = cfg["config_name"], cfg["enabled"]
         if name == EVENT_CONFIG:
-            probe = event_batch(spark, folder, cfg["checkpoint"])
+            # one row settles it, so copies needn't be dropped first
+            log = stream_of(table(spark, folder, "stream_entries"), COLLECTOR_TENANT, EVENTS_STREAM)
+            probe = log.where(id_after(id_ms("entry_id"), id_seq("entry_id"), parse_id(cfg["checkpoint"])))
         elif name == TABLE_CONFIG:
             pos = sync_ops.parse_table_checkpoint(cfg["checkpoint"])
             probe = table(spark, folder, "site_records").where(sync_ops.after_table_position("creation", "name", pos))
