@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,24 @@ def numbered(df: DataFrame, key: str) -> DataFrame:
     return staged(ordered.select(F.monotonically_increasing_id().alias("number"), "row"), "numbered")
 
 
+def in_buckets(df: DataFrame) -> DataFrame:
+    """The rows as struct `row`, stored in buckets of a unique number `id`: joins on it leave the rows where they are.
+
+    There are as many buckets as the session has shuffle partitions, so one
+    setting fits both to the size of the data.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
+                     F.monotonically_increasing_id().alias("id"))
+    table = f"rows_{uuid.uuid4().hex}"
+    rows.repartition(buckets, "id").write.format("parquet").bucketBy(buckets, "id").option(
+        "path", new_work_folder(spark, "rows")).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the name: the files stay, and the frame knows them
+    return stored
+
+
 def packed(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
     """The whole row as one struct `row`, beside copies of (source, new name) columns.
 

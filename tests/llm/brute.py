@@ -84,3 +84,39 @@ def secrets(text):
     found = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, pattern, group, least) in enumerate(SECRETS)
              for m in pattern.finditer(text or "") if len(m[group]) >= least]
     return ",".join(s for _, _, s in sorted(found))
+
+
+def one_edit_apart(a, b):
+    """Whether one sequence turns into the other by one unit changed, added or left out."""
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    a, b = sorted((a, b), key=len)
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
+def near_lines(a, b):
+    """Whether two lists of words make lines that repeat each other."""
+    if a == b:
+        return True
+    if len(a) >= 8 and len(b) >= 8:
+        return abs(len(a) - len(b)) < 2 and (len(a) > 1000 or one_edit_apart(a, b))  # the long ones are built to be near
+    if len(a) >= 8 or len(b) >= 8:
+        return False
+    a, b = " ".join(a), " ".join(b)
+    digits = [re.sub(r"\D", "", x) for x in (a, b)]
+    return max(len(a), len(b)) >= 8 and digits[0] == digits[1] and one_edit_apart(a, b)
+
+
+def without_near_lines(rows):
+    """(key, text) rows in order of their keys, without the lines that any earlier one repeats."""
+    earlier, out = [], []
+    for key, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
+        kept = []
+        for line in text.split("\n"):
+            words = WORD.findall(line)
+            if not words or not any(near_lines(words, e) for e in earlier):
+                kept.append(line)
+            if words:
+                earlier.append(words)
+        out.append((key, "\n".join(kept)))
+    return out
