@@ -86,6 +86,12 @@ def secrets(text):
     return ",".join(s for _, _, s in sorted(found))
 
 
+def mixed_tokens(text):
+    """Spans of long tokens that hold a digit and letters of both cases."""
+    return [f"mixed:{m.start()}:{m.end()}" for m in re.finditer(r"[A-Za-z0-9+/_=-]{24,}", text)
+            if re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])]
+
+
 def one_edit_apart(a, b):
     """Whether one sequence turns into the other by one unit changed, added or left out."""
     if len(a) == len(b):

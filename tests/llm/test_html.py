@@ -36,9 +36,31 @@ def test_articles_are_whole(spark, sf0001):
     got = {r.page_id: r.text for r in html_content.extract(pages).collect()}
     for row in pages.collect():
         inside = row.html.partition("<article>")[2].partition("</article>")[0]
-        words = [w for feature, text, *_ in html_content.read_page(inside) if feature == "word" for w in text.split()]
+        words = [w for token in html_content.read_page(inside) if token.feature == "word" for w in token.text.split()]
         assert got[row.page_id].split() == html_content.html.unescape(" ".join(words)).split()
 
 
+def test_article_text_is_whole_around_odd_parts():
+    """Made-up articles with parts that look like menus, or whose tags no labelled page holds."""
+    weights = {"word": 0.5, "p": 0.4, "/p": 0.4, "li": -3.0, "/li": -3.0, "article": 1.0}
+    rows = "".join(f"<tr><td>{i}<td>{i * i}" for i in range(40))
+    cells = "\n".join(f"{i}\n{i * i}" for i in range(40))
+    parts = [("<svg/>", ""), (f"<table>{rows}</table>", cells), ("<table><tr><td>beta</td><td>gamma</td></table>", "beta\ngamma"),
+             ("<div class='related-work'><p>Others did <a href='/x'>this</a> before.</p></div>", "Others did this before."),
+             ("<section id=search><h2>Search</h2><p>How to find things.</p></section>", "Search\nHow to find things."),
+             ("<div class='related'><h3>More</h3><ul><li><a>One more story</a></li></ul></div>", ""),
+             ("<ul><li class='share'>Share this<li>An item</ul>", "An item"), ("<p class='ad'>Buy<h2>Next</h2>", "Next"),
+             ("one<br>line", "one line"), ("<custom-tag>own</custom-tag>", "own"), ("<svg><text>x</text></svg>", "")]
+    for part, text in parts:
+        page = f"<body><article><p>The first words of it.</p>{part}<p>And the last.</p></article></body>"
+        want = "\n".join(t for t in ("The first words of it.", text, "And the last.") if t)
+        assert html_content.main_text(page, weights) == want, part
+
+
+def test_very_long_page():
+    words = "word " * 300_000
+    assert html_content.main_text(f"<article><p>{words}</p></article>" + "<div>" * 2000, {"word": 1.0}) == words.strip()
+
+
 def test_empty(spark):
     assert html_content.extract(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
