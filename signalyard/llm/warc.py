@@ -145,7 +145,11 @@ def read_records(index: DataFrame, key: str = "page_id", payloads: bool = False)
     kind = index.schema[key].dataType.simpleString()
     chosen = index.select(F.col(f"`{key}`").alias("key"), "file", "offset", "length")
     split = F.floor(F.col("offset") / SPLIT_BYTES)
-    ordered = chosen.repartition("file", split).sortWithinPartitions("file", "offset")
+    shares = chosen.groupBy("file", split).agg(F.sum("length").alias("length")).agg(
+        F.coalesce(F.sum("length"), F.lit(0)).alias("length"), F.count(F.lit(1)).alias("n")).first()
+    # tasks by the bytes to read: the index alone is too small to tell
+    tasks = max(1, -(-shares.length // SPLIT_BYTES), min(shares.n, index.sparkSession.sparkContext.defaultParallelism))
+    ordered = chosen.repartition(tasks, "file", split).sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
