@@ -64,13 +64,13 @@ def within_one_edit(a: str, b: str) -> bool:
 
 def _halves(line: Sequence[str]) -> list[int]:
     """Hashes of the halves shared with a line one edit away: its own length's first and second, then a longer line's."""
-    joined, n = " ".join if isinstance(line, list) else str, len(line)
-    found = []
-    for length in (n, n + 1):
-        half = length // 2
-        found += [digest(f"{type(line) is list} first {length} {joined(line[:half])}"),
-                  digest(f"{type(line) is list} second {length} {joined(line[n - length + half:])}")]
-    return found
+    joined, n, kind = " ".join if isinstance(line, list) else str, len(line), isinstance(line, list)
+    half, longer_half = n // 2, (n + 1) // 2
+    first, second = joined(line[:half]), joined(line[half:])
+    longer_first = first if half == longer_half else joined(line[:longer_half])
+    longer_second = second if half == longer_half - 1 else joined(line[longer_half - 1:])
+    own, longer = 4 * n + 2 * kind, 4 * (n + 1) + 2 * kind  # seeds: lengths, units and sides never meet
+    return [digest(first, own), digest(second, own + 1), digest(longer_first, longer), digest(longer_second, longer + 1)]
 
 
 def _variants(line: Sequence[str], slot: int, half: int, changed: bool, longer: bool) -> tuple[list[int], list[int]]:
@@ -110,12 +110,12 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources: list[int] = []
         places: list[int] = []
         hashes: list[bytes] = []
-        halves: list[list[int] | None] = []
+        halves: list[int] = []
+        ends = [0]
 
         def rows() -> pa.RecordBatch:
             taken = batch.take(pa.array(sources, pa.int64()))
-            parts = pa.array([None if h is None else np.array(h, np.uint64).view(np.int64) for h in halves],
-                             pa.list_(pa.int64()))
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(halves, np.uint64).view(np.int64)))
             return pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(places, pa.int32()),
                                                pa.array(hashes, pa.binary()), parts],
                                               names=["id", "key", "at", "hash", "halves"])
@@ -132,10 +132,12 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sources.append(source)
                 places.append(at)
                 hashes.append(same)
-                halves.append(_halves(compared) if len(compared) >= UNITS - 1 else None)
+                if len(compared) >= UNITS - 1:
+                    halves += _halves(compared)
+                ends.append(len(halves))
                 if len(places) >= BATCH_LINES:
                     yield rows()
-                    sources, places, hashes, halves = [], [], [], []
+                    sources, places, hashes, halves, ends = [], [], [], [], [0]
         yield rows()
 
 
@@ -172,7 +174,7 @@ def _order() -> Column:
 
 def _near_repeats(first: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
     """Row and place of the distinct lines that an earlier one equals but for an edit."""
-    halves = first.where(F.col("halves").isNotNull()).select("id", "at", F.posexplode("halves").alias("slot", "half"))
+    halves = first.select("id", "at", F.posexplode("halves").alias("slot", "half"))
     own = F.count(F.when(F.col("slot") < 2, 1))
     shared = halves.groupBy("half").agg(own.alias("own"), (F.count(F.lit(1)) - own).alias("shorter")).where(
         "own > 1 or (own > 0 and shorter > 0)")
