@@ -67,7 +67,9 @@ class Warehouse:
         layout = self.spark.read.parquet(f"{self.path}/_layout").first()
         location = self.path.replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} ({layout.columns}, load string) USING parquet PARTITIONED BY (load) "
+            f"CREATE TABLE IF NOT EXISTS {self.table} ({layout.columns}, load string) USING parquet "
+            # a write then replaces its own load only, whatever the session's overwrite mode
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (load) "
             f"CLUSTERED BY (`{layout.bucket_key}`) INTO {layout.buckets} BUCKETS LOCATION '{location}'")
         self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
         self.buckets, self.bucket_key = layout.buckets, layout.bucket_key
@@ -98,8 +100,7 @@ class Warehouse:
             raise ValueError(f"rows lack target columns: {missing}")
         typed = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema]).repartition(
             self.buckets, F.col(f"`{self.bucket_key}`"))
-        typed.withColumn("load", F.lit(load)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").insertInto(self.table)
+        typed.withColumn("load", F.lit(load)).write.insertInto(self.table, overwrite=True)
         return self.loaded(load).count()
 
     def add_new(self, batch: DataFrame, load: str) -> int:

@@ -57,6 +57,20 @@ def test_a_repeated_load_replaces_itself_and_a_new_session_finds_the_table(spark
         again.write(rows.drop("v"), "c")
 
 
+def test_a_load_leaves_the_others_alone_whatever_the_overwrite_mode(spark, scratch):
+    rows = spark.range(10).selectExpr("cast(id AS string) AS name", "id AS v")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        table = Warehouse(spark, f"{scratch}/w").create(rows, buckets=2)
+        assert table.add_new(rows.where("v < 6"), "a") == 6
+        assert table.add_new(rows, "b") == 4
+        assert table.add_new(rows, "b") == 4
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    assert table.exists() and table.loaded("a").count() == 6 and table.rows().count() == 10
+
+
 def test_late_rows_within_the_lookback_are_loaded_once(spark, scratch):
     day = [dt.datetime(2026, 3, d, tzinfo=UTC) for d in range(1, 9)]
     # (name, created, committed), made up for the test
