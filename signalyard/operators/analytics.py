@@ -142,25 +142,25 @@ def property_keys(events: DataFrame) -> DataFrame:
     """Top-level property keys per event name, over events whose properties are a strict JSON object."""
     keys = F.map_keys(F.try_variant_get(json_value("properties"), "$", "map<string,variant>"))
     objects = events.select("event_name", keys.alias("keys")).where("keys IS NOT NULL")
-    totals = objects.groupBy("event_name").agg(F.count(F.lit(1)).alias("of_events"))
-    per_key = objects.select("event_name", F.explode(F.array_distinct("keys")).alias("prop_key")).groupBy(
-        "event_name", "prop_key"
-    ).agg(F.count(F.lit(1)).alias("events"))
-    return per_key.join(totals, "event_name")
+    # every event also counts under the null key, which gives the totals in the same pass
+    keyed = objects.select("event_name", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("keys"))).alias("prop_key"))
+    counts = keyed.groupBy("event_name", "prop_key").agg(F.count(F.lit(1)).alias("events"))
+    total = F.max(F.when(F.col("prop_key").isNull(), F.col("events"))).over(Window.partitionBy("event_name"))
+    return counts.withColumn("of_events", total).where("prop_key IS NOT NULL")
 
 
 def top_sites(events: DataFrame, n: int = 20) -> DataFrame:
     """The n sites with most events (ties by site byte order) and their share of events with a site."""
     rows = events.where(F.col("site").isNotNull())
     per_site = rows.groupBy("site").agg(F.count(F.lit(1)).alias("events"))
-    total = per_site.agg(F.sum("events")).first()[0] or 0
+    total = per_site.agg(F.sum("events").cast("double").alias("total"))  # shares the shuffle of the counts
     top = per_site.orderBy(F.desc("events"), F.col("site").cast("binary")).limit(n)
     order = Window.orderBy(F.desc("events"), F.col("site").cast("binary"))
-    return top.select(
+    return top.crossJoin(F.broadcast(total)).select(
         F.row_number().over(order).cast("bigint").alias("rank"),
         "site",
         "events",
-        (F.col("events") / F.lit(float(total) if total else None)).alias("share"),
+        (F.col("events") / F.col("total")).alias("share"),
     )
 
 

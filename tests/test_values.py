@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import applog as log_lines
 from signalyard.operators import monitor as monitor_ops
-from signalyard.plans import applog, eventlog, sync
+from signalyard.plans import applog, eventlog, reports, sync
 from signalyard.plans.common import COLLECTOR_TENANT, EVENT_CONFIG, EVENTS_STREAM, TABLE_CONFIG, table
 
 UTC = dt.timezone.utc
@@ -103,3 +103,10 @@ def test_a_silent_stream_is_an_anomaly(spark):
         "tenant", "stream", "concat(ms, '-', id_seq) AS entry_id", "map('v', 'x') AS data", "ms AS id_ms", "cast(id_seq AS bigint) AS id_seq")
     found = monitor_ops.volume_anomalies(entries).collect()
     assert {(r.stream, r.kind, r.entries) for r in found} == {("quiet", "drop", 0)} and len(found) == 24
+
+
+def test_reports_check_a_capture_time_once_a_row(spark, sf0001):
+    for report in (reports.clock_skew_events, reports.top_sites, reports.property_key_profile, reports.site_activity_gaps):
+        plan = report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        checks = [line.count("RLIKE(") + line.count(" RLIKE ") for line in plan.splitlines()]
+        assert max(checks) == 1, report.__name__
