@@ -85,11 +85,16 @@ def json_string(variant, path: str):
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def json_value(text: str):
-    """A text that is one whole JSON value, as a variant; null for any other (text after the value included)."""
+def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add `name`: a text that is one whole JSON value, as a variant; null for any other (text after the value included).
+
+    A generator of one row parses the text, once: a filter on what is read from the
+    value stays above it, and would otherwise repeat the parsing for each use.
+    """
     both = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"end"]')))
-    whole = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    parsed = df.withColumn("_both", F.explode(F.array(both)))
+    whole = (F.try_variant_get("_both", "$[1]", "string") == "end") & F.try_variant_get("_both", "$[2]", "variant").isNull()
+    return parsed.withColumn(name, F.when(whole, F.try_variant_get("_both", "$[0]", "variant"))).drop("_both")
 
 
 def last_seen(events: DataFrame) -> DataFrame:
@@ -105,10 +110,9 @@ def last_seen(events: DataFrame) -> DataFrame:
         )
     )
     grouped = beats.groupBy("site", "app").agg(latest.alias("last"), F.count(F.lit(1)).alias("heartbeats"))
-    props = json_value("last.properties")
-    return grouped.select(
+    return with_json(grouped, "last.properties", "props").select(
         "site", "app", F.col("last.captured_at").alias("last_seen"),
-        json_string(props, "$.app_version").alias("app_version"), "heartbeats",
+        json_string(F.col("props"), "$.app_version").alias("app_version"), "heartbeats",
     )
 
 
@@ -120,8 +124,8 @@ def version_spread(seen: DataFrame) -> DataFrame:
 
 def active_snapshot(events: DataFrame) -> DataFrame:
     """'app.active' events with their typed properties (null for a missing key or wrong type)."""
-    rows = events.where(F.col("event_name") == ACTIVE)
-    props = json_value("properties")
+    rows = with_json(events.where(F.col("event_name") == ACTIVE), "properties", "props")
+    props = F.col("props")
     obj = F.try_variant_get(props, "$", "map<string,variant>").isNotNull()
 
     def json_int(key: str):
@@ -140,9 +144,9 @@ def active_snapshot(events: DataFrame) -> DataFrame:
 
 def property_keys(events: DataFrame) -> DataFrame:
     """Top-level property keys per event name, over events whose properties are a strict JSON object."""
-    keys = F.map_keys(F.try_variant_get(json_value("properties"), "$", "map<string,variant>"))
-    objects = events.select("event_name", keys.alias("keys")).where("keys IS NOT NULL")
-    # every event also counts under the null key, which gives the totals in the same pass
+    keys = F.map_keys(F.try_variant_get("props", "$", "map<string,variant>"))
+    objects = with_json(events, "properties", "props").select("event_name", keys.alias("keys"))
+    # no keys, no row; every other event also counts under the null key, which gives the totals in the same pass
     keyed = objects.select("event_name", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("keys"))).alias("prop_key"))
     counts = keyed.groupBy("event_name", "prop_key").agg(F.count(F.lit(1)).alias("events"))
     total = F.max(F.when(F.col("prop_key").isNull(), F.col("events"))).over(Window.partitionBy("event_name"))
@@ -231,9 +235,10 @@ def version_history(events: DataFrame) -> DataFrame:
     site's heartbeats are spread over its days.
     """
     order = ["captured_at", "received_at", "single", "request_id", "pos"]
-    beats = events.where((F.col("event_name") == HEARTBEAT) & F.col("site").isNotNull() & F.col("app").isNotNull()).select(
+    beats = events.where((F.col("event_name") == HEARTBEAT) & F.col("site").isNotNull() & F.col("app").isNotNull())
+    beats = with_json(beats, "properties", "props").select(
         "site", "app", "captured_at", "received_at", (F.col("endpoint") == "single").alias("single"), "request_id", "pos",
-        F.to_date("captured_at").alias("day"), json_string(json_value("properties"), "$.app_version").alias("app_version"))
+        F.to_date("captured_at").alias("day"), json_string(F.col("props"), "$.app_version").alias("app_version"))
 
     def numbered(rows: DataFrame, keys: list[str], by: list[str], name: str) -> DataFrame:
         along = Window.partitionBy(*keys).orderBy(*by)

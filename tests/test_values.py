@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from signalyard.operators import analytics
 from signalyard.operators import applog as log_lines
 from signalyard.operators import monitor as monitor_ops
 from signalyard.plans import applog, eventlog, reports, sync
@@ -110,3 +111,15 @@ def test_reports_check_a_capture_time_once_a_row(spark, sf0001):
         plan = report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         checks = [line.count("RLIKE(") + line.count(" RLIKE ") for line in plan.splitlines()]
         assert max(checks) == 1, report.__name__
+
+
+def test_reports_parse_the_properties_of_an_event_once(spark):
+    # heartbeats made up for the test
+    events = spark.range(4).selectExpr(
+        "'single' AS endpoint", "id AS request_id", "0 AS pos", "timestamp_seconds(id) AS received_at", "timestamp_seconds(id) AS captured_at",
+        "'app_heartbeat' AS event_name", "'a.example' AS site", "'books' AS app",
+        """CASE id WHEN 3 THEN '{"app_version": "9"} x' ELSE concat('{"app_version": "', id div 2, '"}') END AS properties""")
+    for report in (analytics.version_history, analytics.property_keys, analytics.last_seen):
+        assert report(events)._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1, report.__name__
+    assert {(r.app_version, r.heartbeats) for r in analytics.version_history(events).collect()} == {("0", 2), ("1", 1)}
+    assert [(r.prop_key, r.events, r.of_events) for r in analytics.property_keys(events).collect()] == [("app_version", 3, 3)]
