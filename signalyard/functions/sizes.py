@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 def entry_bytes(data: str | Column) -> Column:
     """UTF-8 bytes of every key and value of a map<string,string> entry (null values add 0)."""
     m = F.col(data) if isinstance(data, str) else data
-    return F.aggregate(
-        F.map_entries(m),
-        F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.octet_length(e["key"]) + F.coalesce(F.octet_length(e["value"]), F.lit(0)),
-    )
+    # joined texts are measured at once; nulls are left out of them
+    return sum(F.octet_length(F.array_join(part, "")).cast("bigint") for part in (F.map_keys(m), F.map_values(m)))
 
 
 def size_label(c: str | Column) -> Column:

@@ -18,12 +18,6 @@ def as_text(c: str | Column, dtype: T.DataType) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     if isinstance(dtype, T.StringType):
         return col
-    if isinstance(dtype, T.TimestampType):
-        fraction = F.when(
-            F.unix_micros(col) % 1_000_000 != 0,
-            F.concat(F.lit("."), F.regexp_replace(F.date_format(col, "SSSSSS"), "0+$", "")),
-        ).otherwise(F.lit(""))
-        return F.concat(F.date_format(col, "yyyy-MM-dd HH:mm:ss"), fraction)
     text = col.cast("string")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         digits = F.rtrim(text.try_cast("decimal(38,18)").cast("string"), F.lit("0"))

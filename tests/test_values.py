@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import analytics
 from signalyard.operators import applog as log_lines
+from signalyard.operators import ingest as ingest_ops
 from signalyard.operators import monitor as monitor_ops
-from signalyard.plans import applog, eventlog, reports, sync
+from signalyard.plans import applog, eventlog, ingest, reports, sync
 from signalyard.plans.common import COLLECTOR_TENANT, EVENT_CONFIG, EVENTS_STREAM, TABLE_CONFIG, table
 
 UTC = dt.timezone.utc
@@ -123,3 +124,11 @@ def test_reports_parse_the_properties_of_an_event_once(spark):
         assert report(events)._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1, report.__name__
     assert {(r.app_version, r.heartbeats) for r in analytics.version_history(events).collect()} == {("0", 2), ("1", 1)}
     assert [(r.prop_key, r.events, r.of_events) for r in analytics.property_keys(events).collect()] == [("app_version", 3, 3)]
+
+
+def test_appended_events_are_returned_from_the_log(spark, scratch, sf0001):
+    got = ingest.append_events(spark, sf0001, log_path=f"{scratch}/log")
+    assert got.inputFiles() and all("/log/" in f for f in got.inputFiles())
+    columns = ["request_id", "event_name", "captured_at", "site", "app", "user", "properties", "received_at"]
+    accepted = ingest_ops.ingest_single(table(spark, sf0001, "event_payloads")).where("accepted").select(*columns)
+    assert sorted(map(repr, got.select(*columns).collect())) == sorted(map(repr, accepted.collect()))
