@@ -132,3 +132,9 @@ def test_appended_events_are_returned_from_the_log(spark, scratch, sf0001):
     columns = ["request_id", "event_name", "captured_at", "site", "app", "user", "properties", "received_at"]
     accepted = ingest_ops.ingest_single(table(spark, sf0001, "event_payloads")).where("accepted").select(*columns)
     assert sorted(map(repr, got.select(*columns).collect())) == sorted(map(repr, accepted.collect()))
+
+
+def test_small_bulk_requests_are_split_in_many_tasks(spark):
+    bulk = spark.range(64).selectExpr("id AS request_id", "'192.0.2.1' AS client", "timestamp_seconds(id) AS received_at", "'[{}]' AS events")
+    rows = ingest_ops.split_bulk(bulk).select("error", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 64 and len({r.task for r in rows}) > 4
