@@ -55,16 +55,14 @@ def landed_stream(spark: SparkSession, single_dir: str, bulk_dir: str, files_per
 
 
 def stamp_streaming_ids(rows: DataFrame, epoch: int) -> DataFrame:
-    """Entry ids for the accepted rows of one micro-batch (see module notes)."""
+    """Entry ids for the accepted rows of one micro-batch (see module notes); rejected rows get none."""
     micros = F.unix_micros("received_at")
-    same_time = Window.partitionBy("id_ms", "slot").orderBy("request_id", "pos", "endpoint")
-    slot = (F.col("slot") * (1 << EPOCH_BITS) + epoch) * (1 << SEQUENCE_BITS)
+    same_time = Window.partitionBy("accepted", "received_at").orderBy("request_id", "pos", "endpoint")
+    slot = (F.pmod(micros, F.lit(1000)) * (1 << EPOCH_BITS) + epoch) * (1 << SEQUENCE_BITS)
     return (
-        rows.withColumn("id_ms", F.floor(micros / F.lit(1000)).cast("bigint"))
-        .withColumn("slot", F.pmod(micros, F.lit(1000)))
-        .withColumn("id_seq", slot + F.row_number().over(same_time) - 1)
-        .drop("slot")
-        .withColumn("entry_id", entry_id("id_ms", "id_seq"))
+        rows.withColumn("id_ms", F.when(F.col("accepted"), F.floor(micros / F.lit(1000)).cast("bigint")))
+        .withColumn("id_seq", F.when(F.col("accepted"), slot + F.row_number().over(same_time) - 1))
+        .withColumn("entry_id", F.when(F.col("accepted"), entry_id("id_ms", "id_seq")))
     )
 
 
@@ -78,14 +76,8 @@ def process_batch(
     bulk = ops.split_bulk(fresh.where(F.col("endpoint") == "bulk").select("request_id", "client", "received_at", "events"), zone)
     bulk = bulk.withColumn("endpoint", F.lit("bulk"))
     cols = ["endpoint", "request_id", "pos", "accepted", "error", *ops.EVENT_COLUMNS, "received_at"]
-    rows = single.select(*cols).unionByName(bulk.select(*cols))
-    good = stamp_streaming_ids(rows.where("accepted"), epoch)
-    bad = rows.where(~F.col("accepted")).select(
-        *cols, F.lit(None).cast("string").alias("entry_id"),
-        F.lit(None).cast("bigint").alias("id_ms"), F.lit(None).cast("bigint").alias("id_seq"),
-    )
-    result = good.select(*cols, "entry_id", "id_ms", "id_seq").unionByName(bad)
-    write_epoch(result, outcomes_path, epoch)
+    rows = stamp_streaming_ids(single.select(*cols).unionByName(bulk.select(*cols)), epoch)
+    write_epoch(rows.select(*cols, "entry_id", "id_ms", "id_seq"), outcomes_path, epoch)
     entries = read_epoch(spark, outcomes_path, epoch, OUTCOME_SCHEMA).where("accepted")
     log.append(to_log_rows(entries.withColumn("tenant", F.lit(tenant)).withColumn("stream", F.lit(stream))), epoch)
 

@@ -4,6 +4,7 @@ import os
 
 from signalyard.operators.eventlog import EventLog
 from signalyard.streaming import ingest
+from signalyard.streaming.common import run_available
 
 SINGLE = ("request_id bigint, client string, received_at timestamp, event_name string, captured_at string, site string, "
           "app string, user string, properties string")
@@ -45,3 +46,12 @@ def test_repeated_requests_count_once_without_reading_earlier_outcomes(spark, sc
     assert len(log) == len({r.entry_id for r in log}) == 6
     times = sorted((r.id_ms, r.id_seq, r.data["received_at"]) for r in log)
     assert [t for *_, t in times] == sorted(t for *_, t in times)
+
+
+def test_a_micro_batch_passes_the_state_store_once_for_each_endpoint(spark, scratch):
+    spark.createDataFrame([], "request_id bigint, client string, received_at timestamp, events string").write.parquet(f"{scratch}/bulk/a")
+    land(spark, scratch, "a", [*range(1, 41), 7])
+    query = ingest.start_ingest(spark, single_dir=f"{scratch}/single/*", bulk_dir=f"{scratch}/bulk/*",
+                                outcomes_path=f"{scratch}/outcomes", log_path=f"{scratch}/log", checkpoint=f"{scratch}/checkpoint")
+    run_available(query)
+    assert sum(state.numRowsUpdated for step in query.recentProgress for state in step.stateOperators) <= 2 * 40
